@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 VIEW_TABLES = ["market_sales", "upload_files", "upload_rows", "header_aliases",
                "phrase_vectors", "saved_views"]
@@ -48,8 +47,9 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def duck_rows(con, sql: str, columns) -> list[tuple]:
-    pdf: pd.DataFrame = con.execute(sql).fetchdf()
-    recs = pdf.astype(object).where(pd.notna(pdf), None).to_dict("records")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    recs = [dict(zip(names, r)) for r in cur.fetchall()]
     return rows_of(recs, columns)
 
 

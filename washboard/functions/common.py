@@ -142,7 +142,7 @@ def general_number_text(x: str | Column) -> Column:
     e = F.floor(F.log10(F.abs(d)))
     fixed = F.regexp_replace(
         F.regexp_replace(
-            F.regexp_replace(F.format_number(d, F.greatest(F.lit(0), F.lit(5) - e).cast("int")), ",", ""),
+            F.regexp_replace(F.call_function("format_number", d, F.greatest(F.lit(0), F.lit(5) - e).cast("int")), ",", ""),
             r"(\.\d*?)0+$", "$1"),
         r"\.$", "")
     mant = F.regexp_replace(

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.functions.common import category_code
-from washboard.operators import shares
-from washboard.operators.periods import period_bounds_frame, table_bounds
+from washboard.functions.common import category_code, or_unknown
+from washboard.operators import capacity, dimensions, kpis, pricing, shares, standings
+from washboard.operators.periods import in_window, period_bounds_frame, report_window, table_bounds
 from washboard.sources.tables import SALES, read_table
 
 
@@ -77,3 +77,136 @@ def share_report_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last month of the table as period keys, years and months."""
     return period_bounds_frame(_sales(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Capacity-class reports
+# --------------------------------------------------------------------------
+
+def capacity_share_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand x capacity-class grid over the whole table."""
+    return capacity.capacity_share_grid(_sales(spark, tables_dir))
+
+
+def capacity_bucket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each of the ten capacity classes."""
+    return capacity.capacity_bucket_totals(_sales(spark, tables_dir))
+
+
+def capacity_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly brand shares within each class over the last twelve months."""
+    sales = _sales(spark, tables_dir)
+    return capacity.capacity_share_trend(sales, report_window(table_bounds(sales), "12m"))
+
+
+def capacity_grid_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The brand x class grid folded into one row per brand."""
+    return capacity.nest_capacity_grid(capacity_share_grid(spark, tables_dir))
+
+
+def state_capacity_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The brand x class grid computed separately for every state."""
+    sales = _sales(spark, tables_dir).withColumn("state", or_unknown("state"))
+    return capacity.capacity_share_grid(sales, keys=["state"])
+
+
+def approx_sku_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based distinct model counts per brand and class."""
+    return capacity.approx_sku_counts(_sales(spark, tables_dir))
+
+
+def approx_monthly_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based distinct models and brands per month."""
+    return capacity.approx_monthly_models(_sales(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Model standings
+# --------------------------------------------------------------------------
+
+def sku_standings_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's models ranked by units, with ASP and largest capacity."""
+    return standings.item_standings(_sales(spark, tables_dir))
+
+
+def sku_standings_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's capacity classes ranked by units, with ASP."""
+    return standings.bucket_standings(_sales(spark, tables_dir))
+
+
+def sku_standings_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model standings of AQUAVO and RINSA top-loaders in the '6 kg', '7 kg'
+    and '> 14 kg' choices over the last six months."""
+    sales = _sales(spark, tables_dir)
+    rows = sales.filter(report_window(table_bounds(sales), "6m")
+                        & (F.upper("loading") == "TOPLOADING")
+                        & F.upper("brand").isin("AQUAVO", "RINSA")
+                        & standings.capacity_choice(["6 kg", "7 kg", "> 14 kg"]))
+    return standings.item_standings(rows)
+
+
+# --------------------------------------------------------------------------
+# Price (MOP) reports
+# --------------------------------------------------------------------------
+
+def mop_table_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class, each brand's MOP, volume and revenue, ranked by MOP."""
+    return pricing.mop_table(pricing.priced_rows(_sales(spark, tables_dir)), "price")
+
+
+def mop_table_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price table ranked by units sold."""
+    return pricing.mop_table(pricing.priced_rows(_sales(spark, tables_dir)), "volume")
+
+
+def mop_table_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price table ranked by revenue."""
+    return pricing.mop_table(pricing.priced_rows(_sales(spark, tables_dir)), "revenue")
+
+
+def mop_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly MOP of each brand in each class."""
+    return pricing.mop_monthly_trend(pricing.price_cells(pricing.priced_rows(_sales(spark, tables_dir))))
+
+
+def mop_rank_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price-rank movement between the last 3 months and a year earlier."""
+    sales = _sales(spark, tables_dir)
+    last = table_bounds(sales).last
+    now = pricing.mop_table(pricing.priced_rows(sales, in_window(last - 2, last)))
+    before = pricing.mop_table(pricing.priced_rows(sales, in_window(last - 14, last - 12)))
+    return pricing.mop_rank_change(now, before)
+
+
+# --------------------------------------------------------------------------
+# Totals, option lists and derived fields
+# --------------------------------------------------------------------------
+
+def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline totals of the whole table."""
+    return kpis.kpi_totals(_sales(spark, tables_dir))
+
+
+def monthly_sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline totals for each month."""
+    return kpis.kpi_totals(_sales(spark, tables_dir), keys=["year", "month"])
+
+
+def report_dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct states, cities and brands."""
+    return dimensions.dimension_values(_sales(spark, tables_dir))
+
+
+def report_state_city_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct state and city pairs."""
+    return dimensions.state_city_pairs(_sales(spark, tables_dir))
+
+
+def report_available_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct months, newest first, with labels."""
+    return dimensions.available_periods(_sales(spark, tables_dir))
+
+
+def enrich_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derived per-row fields: period key, class, line value, labels, category."""
+    return dimensions.enrich_sales_rows(_sales(spark, tables_dir))
