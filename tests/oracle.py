@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -28,6 +29,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "as_tuple"):  # Decimal
         return round(float(v), 6)
     if isinstance(v, (list, tuple)):
