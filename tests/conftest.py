@@ -24,7 +24,7 @@ def spark():
     s = build_session(master="local[4]", app_name="washboard-tests", shuffle_partitions=8,
                       extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "4g"})
     s.sparkContext.setCheckpointDir(ckpt)
-    s.sparkContext.setLogLevel("ERROR")
+    s.sparkContext.setLogLevel("FATAL")
     yield s
     s.stop()
 
