@@ -183,3 +183,19 @@ def test_like_helper_edge_cases(spark):
     df = spark.createDataFrame([("a%b", "%"), ("axb", "a_b"), (r"a\b", "\\b"), ("abc", "\\")], "v string, n string")
     got = [r[0] for r in df.select(contains_like(F.col("v"), F.col("n"))).collect()]
     assert got == [like("a%b", "%"), like("axb", "a_b"), True, False]
+
+
+def test_export_csv_reads_back(spark, tmp_path):
+    import csv as pycsv
+    import glob
+    d = os.path.join(data_root(), "sf0.01")
+    rows = explore.export_sales_rows(spark, d)
+    out = str(tmp_path / "export")
+    explore.write_export_csv(rows, out)
+    lines = []
+    for f in sorted(glob.glob(out + "/part-*")):
+        raw = open(f, newline="", encoding="utf-8").read()
+        assert "\r\n" in raw
+        lines += list(pycsv.reader(raw.splitlines()))[1:]
+    want = [r for r in rows.orderBy("position").drop("position").collect()]
+    assert [tuple(x) for x in lines] == [tuple(r) for r in want]
