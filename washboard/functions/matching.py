@@ -44,11 +44,31 @@ def like_safe(pattern: str | Column) -> Column:
     return F.when(odd_tail, F.concat(p, F.lit("\\"))).otherwise(p)
 
 
+def needle_parts(needle: str | Column) -> tuple[Column, Column, Column]:
+    """Pre-digest a substring pattern once: its core (leading and trailing
+    ``%`` dropped, as they add nothing to a substring test), whether the core
+    still needs a pattern match (a wildcard or backslash), and the LIKE
+    pattern for that case."""
+    n = col(needle)
+    core = F.regexp_replace(n, r"^%+|(?<!\\)%+$", "")
+    wild = core.rlike(r"[%_\\]")
+    return core, wild, F.concat(F.lit("%"), like_safe(core), F.lit("%"))
+
+
+def contains_prepared(value: str | Column, core: Column, wild: Column, pattern: Column) -> Column:
+    """Substring test with a pre-digested needle (see :func:`needle_parts`):
+    ``instr`` for plain text, ``like`` only for real wildcards."""
+    v = col(value)
+    return (F.when(v.isNull(), F.lit(None).cast("boolean"))
+            .when(core == "", F.lit(True))
+            .when(wild, F.like(v, pattern))
+            .otherwise(F.instr(v, core) > 0))
+
+
 def contains_like(value: str | Column, needle: str | Column) -> Column:
-    """``value LIKE '%needle%'`` with SQL LIKE semantics; NULL when the value is NULL."""
-    v, n = col(value), col(needle)
-    wild = n.rlike(r"[%_\\]")
-    return F.when(wild, F.like(v, F.concat(F.lit("%"), like_safe(n), F.lit("%")))).otherwise(F.instr(v, n) > 0)
+    """``value LIKE '%needle%'`` with SQL LIKE semantics; NULL when the value
+    is NULL."""
+    return contains_prepared(value, *needle_parts(needle))
 
 
 def contains_like_literal(value: str | Column, needle: str) -> Column:

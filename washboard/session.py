@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app_name: str = "washboard",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Generated functions above the JVM's JIT size limit run interpreted;
+        # past this size Spark uses smaller per-operator code instead.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
