@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from washboard.functions.common import WS_CLASS, strip_ws
+from washboard.sources.uploads import clean_cell
 
 HEADER_SCAN_ROWS = 30
 MATCH_THRESHOLD = 65.0
@@ -104,17 +105,16 @@ def vocabulary(aliases: DataFrame, vectors: DataFrame | None = None) -> DataFram
 # Header rows
 # --------------------------------------------------------------------------
 
-def cell_header_score(text: Column, fields: Column) -> Column:
-    """2 if the normalized cell equals an alias of the first field that
-    matches at all, 1 if it only contains one (cells over 3 characters),
-    0 if no field matches."""
-    norm = normalize_header(text)
+def cell_header_score(norm: Column, fields: Column) -> Column:
+    """Score of a normalized cell text: 2 if it equals an alias of the first
+    field that matches at all, 1 if it only contains one (cells over 3
+    characters), 0 if no field matches."""
     per_field = F.transform(fields, lambda f: (
         F.when(F.exists(f["aliases"], lambda a: a["norm"] == norm), F.lit(2))
         .when((F.length(norm) > 3) & F.exists(f["aliases"], lambda a: F.instr(norm, a["norm"]) > 0), F.lit(1))
         .otherwise(F.lit(0))))
     first = F.try_element_at(F.filter(per_field, lambda s: s > 0), F.lit(1))
-    return F.when(text.isNull() | (norm == ""), F.lit(0)).otherwise(F.coalesce(first, F.lit(0)))
+    return F.when(norm.isNull() | (norm == ""), F.lit(0)).otherwise(F.coalesce(first, F.lit(0)))
 
 
 def leading_rows(grid: DataFrame, n: int = HEADER_SCAN_ROWS) -> DataFrame:
@@ -127,15 +127,25 @@ def leading_rows(grid: DataFrame, n: int = HEADER_SCAN_ROWS) -> DataFrame:
 
 
 def detect_header_rows(grid: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Per file: the best-scoring of its first 30 rows (the earliest on ties)."""
+    """Per file: the best-scoring of its first 30 rows (the earliest on ties).
+
+    Cells of those rows are normalized once; each distinct normalized text is
+    scored against the vocabulary once and the scores are joined back, so
+    the per-cell work is a hash lookup.
+    """
     first = leading_rows(grid)
-    # The vocabulary is a single row, so this join attaches it to each row
-    # without multiplying rows.
-    scored = first.crossJoin(F.broadcast(vocab)).select(
-        "file_id", "pos", "row_idx",
-        F.aggregate(F.transform("cells", lambda c: cell_header_score(c["text"], F.col("fields"))),
-                    F.lit(0), lambda acc, s: acc + s).alias("score"))
-    best = scored.groupBy("file_id").agg(F.max(F.struct("score", (-F.col("pos")).alias("npos"), "pos", "row_idx")).alias("b"))
+    cells = first.select("file_id", "pos", "row_idx", F.posexplode("cells").alias("ci", "c")) \
+        .select("file_id", "pos", "row_idx", normalize_header(clean_cell(F.col("c"))["text"]).alias("norm"))
+    texts = cells.select("norm").filter(F.col("norm").isNotNull() & (F.col("norm") != "")).distinct()
+    # The vocabulary is a single row, so this join attaches it to each
+    # distinct text without multiplying rows.
+    scored_texts = texts.crossJoin(F.broadcast(vocab)).select(
+        "norm", cell_header_score(F.col("norm"), F.col("fields")).alias("cell_score"))
+    rows = (cells.join(scored_texts, "norm", "left")
+            .groupBy("file_id", "pos", "row_idx")
+            .agg(F.coalesce(F.sum("cell_score"), F.lit(0)).alias("score")))
+    best = rows.groupBy("file_id").agg(
+        F.max(F.struct("score", (-F.col("pos")).alias("npos"), "pos", "row_idx")).alias("b"))
     return best.select("file_id", F.col("b.pos").alias("header_pos"), F.col("b.row_idx").alias("header_row_idx"),
                        F.col("b.score").cast("int").alias("score"))
 
@@ -149,7 +159,7 @@ def promote_header_names(grid: DataFrame, header_rows: DataFrame) -> DataFrame:
            .select("file_id", F.col("cells").alias("hcells")))
     cols = (hdr.join(widths, "file_id")
             .select("file_id", "hcells", F.explode(F.sequence(F.lit(0), F.col("w") - 1)).alias("col_idx")))
-    text = F.try_element_at(F.col("hcells"), F.col("col_idx") + 1)["text"]
+    text = clean_cell(F.try_element_at(F.col("hcells"), F.col("col_idx") + 1))["text"]
     header = F.when(text.isNull(), F.concat(F.lit("Unnamed_"), F.col("col_idx").cast("string"))).otherwise(strip_ws(text))
     return cols.select("file_id", F.col("col_idx").cast("int").alias("col_idx"), header.alias("header")) \
         .withColumn("matchable", ~F.col("header").startswith("Unnamed_"))

@@ -60,7 +60,7 @@ class UploadPipeline:
     def grid(self) -> DataFrame:
         if self._grid is not None:
             return self._grid
-        return uploads.scan_grid(self.inputs.files, self.inputs.rows)
+        return uploads.scan_grid(self.inputs.files, self.inputs.rows, clean=False)
 
     # -- header and mapping ----------------------------------------------------
     @cached_property
@@ -113,8 +113,8 @@ class UploadPipeline:
 
         def cell(field: str):
             idx = F.try_element_at(F.col("fmap"), F.lit(field))
-            c = F.try_element_at(F.col("cells"), idx + 1)
-            return F.when(idx.isNull() | c.isNull(), empty).otherwise(c)
+            c = uploads.clean_cell(F.try_element_at(F.col("cells"), idx + 1))
+            return F.when(idx.isNull(), empty).otherwise(c)
 
         return rows.select("file_id", "row_idx", "fmap", *[cell(f).alias(f"f_{f}") for f in FIELDS])
 
@@ -123,7 +123,7 @@ class UploadPipeline:
         """Data rows in long form: one row per mapped field."""
         rows = self.grid.join(self.file_maps, "file_id").filter(F.col("row_idx") > F.col("header_row_idx"))
         pairs = rows.select("file_id", "row_idx", "cells", F.explode("fmap").alias("field", "col_idx"))
-        c = F.try_element_at(F.col("cells"), F.col("col_idx") + 1)
+        c = uploads.clean_cell(F.try_element_at(F.col("cells"), F.col("col_idx") + 1))
         return pairs.select("file_id", "row_idx", "field", c["text"].alias("text"), c["kind"].alias("kind"))
 
     @cached_property
@@ -247,7 +247,8 @@ def select_workbook_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_upload_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell grid of each accepted file with each row's position among the
     file's kept rows."""
-    grid = _pipeline(spark, tables_dir).grid
+    inputs = UploadInputs.read(spark, tables_dir)
+    grid = uploads.scan_grid(inputs.files, inputs.rows)
     ranked = with_positions(grid, ["file_id"], [F.col("row_idx").asc()])
     return ranked.select("file_id", "row_idx", (F.col("position") - 1).alias("pos"), "cells")
 

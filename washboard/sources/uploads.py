@@ -56,8 +56,15 @@ def file_sources(files: DataFrame) -> DataFrame:
 
 def distinct_grid_rows(rows: DataFrame) -> DataFrame:
     """Grid rows with repeated deliveries of the same (file, sheet, row)
-    removed; such repeats are exact copies."""
-    return rows.dropDuplicates(["file_id", "sheet", "row_idx"])
+    removed.  Such repeats are exact copies, so a distinct over all columns
+    (a hash aggregate, with a map-side pass) removes them."""
+    return rows.distinct()
+
+
+def clean_cell(cell: Column) -> Column:
+    """One cell with a missing-value marker turned into an empty cell."""
+    empty = F.struct(F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("kind"))
+    return F.when(cell.isNull() | cell["text"].isin(*NA_MARKERS), empty).otherwise(cell)
 
 
 def clean_cells(cells: Column) -> Column:
@@ -66,14 +73,17 @@ def clean_cells(cells: Column) -> Column:
     return F.transform(cells, lambda c: F.when(c["text"].isin(*NA_MARKERS), empty).otherwise(c))
 
 
-def scan_grid(files: DataFrame, rows: DataFrame) -> DataFrame:
+def scan_grid(files: DataFrame, rows: DataFrame, clean: bool = True) -> DataFrame:
     """The cell grid of each accepted file: CSV rows (no sheet) or the rows
-    of the chosen workbook sheet, without blank lines, with markers
-    cleaned.  Columns: file_id, row_idx, cells."""
+    of the chosen workbook sheet, without blank lines.  Columns: file_id,
+    row_idx, cells.  With ``clean=False`` missing-value markers are left in
+    place for the caller to clear cell by cell (:func:`clean_cell`) where
+    cells are read, which avoids rewriting every array."""
     sources = file_sources(files)
     grid = rows.filter(F.size("cells") > 0)
     joined = grid.join(sources, "file_id")
     keep = (((F.col("reader") == "csv") & grid["sheet"].isNull())
             | ((F.col("reader") == "workbook") & (grid["sheet"] == sources["sheet"])))
     picked = joined.filter(keep).select(grid["file_id"], grid["sheet"], grid["row_idx"], grid["cells"])
-    return distinct_grid_rows(picked).select("file_id", "row_idx", clean_cells(F.col("cells")).alias("cells"))
+    grid = distinct_grid_rows(picked).select("file_id", "row_idx", "cells")
+    return grid.withColumn("cells", clean_cells(F.col("cells"))) if clean else grid
