@@ -15,32 +15,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washboard.plans import reports
-from washboard.plans.uploads import UploadInputs, UploadPipeline
+from washboard.plans.uploads import UploadInputs, materialized_pipeline
 from washboard.schema import DATA_COLUMNS, SALES_COLUMNS
-from washboard.session import checkpoint_root, work_dir
+from washboard.session import work_dir
 from washboard.sources.store import SalesTable, VersionedTable
 from washboard.sources.tables import SALES, table_path
 
 
-def materialized_pipeline(inputs: UploadInputs) -> UploadPipeline:
-    """A pipeline whose grid and per-file decision tables are checkpointed.
-
-    The grid is read by several steps (header search, widths, data rows);
-    checkpointing it once replaces repeated scans and de-duplication
-    shuffles with one write and cheap re-reads, and cuts the lineage so a
-    lost executor does not recompute the whole upload table.
-    """
-    checkpoint_root(inputs.files.sparkSession)
-    base = UploadPipeline(inputs)
-    grid = base.grid.checkpoint(eager=True)
-    p = UploadPipeline(inputs, grid=grid)
-    p.__dict__["header_rows"] = p.header_rows.checkpoint(eager=True)
-    p.__dict__["mapping"] = p.mapping.checkpoint(eager=True)
-    p.__dict__["missing"] = p.missing.checkpoint(eager=True)
-    p.__dict__["file_maps"] = p.file_maps.checkpoint(eager=True)
-    return p
-
-
 def with_row_ids(rows: DataFrame, grid: DataFrame) -> DataFrame:
     """Add a unique, deterministic ``marketing_id``: a per-file offset
     (running total of earlier files' row spans, in file_id order) plus the

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from washboard.operators import cleaning, headers
 from washboard.operators.ordering import with_positions
+from washboard.session import checkpoint_root
 from washboard.schema import DATA_COLUMNS, TEXT_FIELDS, TEXT_LIMITS
 from washboard.sources import uploads
 from washboard.sources.tables import HEADER_ALIASES, PHRASE_VECTORS, UPLOAD_FILES, UPLOAD_ROWS, read_table
@@ -226,6 +227,26 @@ class UploadPipeline:
         return self.conformed.join(done, "file_id", "left_semi")
 
 
+def materialized_pipeline(inputs: UploadInputs) -> UploadPipeline:
+    """A pipeline whose grid and per-file decision tables are checkpointed.
+
+    The grid is read by several steps (header search, widths, data rows);
+    checkpointing it once replaces repeated scans and de-duplication
+    shuffles with one write and cheap re-reads, and cuts the lineage so a
+    lost executor does not recompute the whole upload table.
+    """
+    checkpoint_root(inputs.files.sparkSession)
+    base = UploadPipeline(inputs)
+    grid = base.grid.checkpoint(eager=True)
+    p = UploadPipeline(inputs, grid=grid)
+    p.__dict__["header_rows"] = p.header_rows.checkpoint(eager=True)
+    p.__dict__["mapping"] = p.mapping.checkpoint(eager=True)
+    p.__dict__["missing"] = p.missing.checkpoint(eager=True)
+    p.__dict__["file_maps"] = p.file_maps.checkpoint(eager=True)
+    return p
+
+
+
 # --------------------------------------------------------------------------
 # Jobs
 # --------------------------------------------------------------------------
@@ -234,6 +255,13 @@ def _pipeline(spark: SparkSession, tables_dir: str) -> UploadPipeline:
     return UploadPipeline(UploadInputs.read(spark, tables_dir))
 
 
+def _rows_pipeline(spark: SparkSession, tables_dir: str) -> UploadPipeline:
+    """Pipeline for the row-level steps: grid and per-file decisions are
+    checkpointed first, so the pass over the data rows reads them back
+    instead of recomputing the header search and column matching."""
+    return materialized_pipeline(UploadInputs.read(spark, tables_dir))
+
+
 def route_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader per uploaded file by extension; other types are rejected."""
     return _pipeline(spark, tables_dir).routed
@@ -309,32 +337,32 @@ def missing_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mapped_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mapped cells of each loadable file's data rows."""
-    return _pipeline(spark, tables_dir).mapped_long
+    return _rows_pipeline(spark, tables_dir).mapped_long
 
 
 def convert_serial_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day serials of period and launch-date number cells as dates."""
-    m = _pipeline(spark, tables_dir).mapped_long
+    m = _rows_pipeline(spark, tables_dir).mapped_long
     return m.filter(F.col("field").isin("period", "first_activity") & (F.col("kind") == "number")) \
         .select("file_id", "row_idx", "field", cleaning.serial_date(F.col("text")).alias("serial_date"))
 
 
 def derive_sales_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year and month of each data row's period cell."""
-    d = _pipeline(spark, tables_dir).with_period
+    d = _rows_pipeline(spark, tables_dir).with_period
     return d.select("file_id", "row_idx", F.col("p.year").alias("year"), F.col("p.month").alias("month"))
 
 
 def drop_invalid_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data rows that have a period and a channel."""
-    k = _pipeline(spark, tables_dir).kept
+    k = _rows_pipeline(spark, tables_dir).kept
     return k.select("file_id", "row_idx", F.col("f_sp_cell.text").alias("sp_cell"),
                     F.col("p.year").alias("year"), F.col("p.month").alias("month"))
 
 
 def normalize_launch_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Launch date of each kept row."""
-    k = _pipeline(spark, tables_dir).kept
+    k = _rows_pipeline(spark, tables_dir).kept
     launch = F.when(F.col("fmap").getItem("first_activity").isNotNull(), cleaning.launch_date(F.col("f_first_activity")))
     return k.select("file_id", "row_idx", launch.alias("first_activity"))
 
@@ -342,26 +370,26 @@ def normalize_launch_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coerce_sales_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capacity, units and price of each kept row (rows with a number out of
     range are left out)."""
-    return _pipeline(spark, tables_dir).numbers
+    return _rows_pipeline(spark, tables_dir).numbers
 
 
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine descriptive text fields of each kept row, trimmed, with
     placeholder values as NULL."""
-    t = _pipeline(spark, tables_dir).typed
+    t = _rows_pipeline(spark, tables_dir).typed
     return t.select("file_id", "row_idx", *TEXT_FIELDS)
 
 
 def conform_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sales rows ready to load."""
-    return _pipeline(spark, tables_dir).conformed
+    return _rows_pipeline(spark, tables_dir).conformed
 
 
 def quarantine_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data rows the load drops, with the reason."""
-    return _pipeline(spark, tables_dir).quarantined
+    return _rows_pipeline(spark, tables_dir).quarantined
 
 
 def upload_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of loading each uploaded file."""
-    return _pipeline(spark, tables_dir).audit
+    return _rows_pipeline(spark, tables_dir).audit
