@@ -11,9 +11,9 @@ header row, names its columns and maps them to the sales table's fields:
 3. confident matches (score >= 65) are kept, one column per field.
 
 The alias vocabulary is a fixed, small table.  It is folded into a single
-row (an array of fields, each with its aliases) and broadcast, so scoring
-is array arithmetic inside each row instead of a join that pairs headers
-with aliases.  Similarity is computed once per distinct header text and
+row (an array of fields, each with its aliases) read as a scalar subquery,
+so scoring is array arithmetic inside each row instead of a join that pairs
+headers with aliases.  Similarity is computed once per distinct header text and
 joined back to the columns that carry it.
 """
 
@@ -137,10 +137,10 @@ def detect_header_rows(grid: DataFrame, vocab: DataFrame) -> DataFrame:
     cells = first.select("file_id", "pos", "row_idx", F.posexplode("cells").alias("ci", "c")) \
         .select("file_id", "pos", "row_idx", normalize_header(clean_cell(F.col("c"))["text"]).alias("norm"))
     texts = cells.select("norm").filter(F.col("norm").isNotNull() & (F.col("norm") != "")).distinct()
-    # The vocabulary is a single row, so this join attaches it to each
-    # distinct text without multiplying rows.
-    scored_texts = texts.crossJoin(F.broadcast(vocab)).select(
-        "norm", cell_header_score(F.col("norm"), F.col("fields")).alias("cell_score"))
+    # The vocabulary (one row) is read as a scalar subquery: computed once
+    # and handed to every task as a constant.
+    texts = texts.withColumn("fields", vocab.select("fields").scalar())
+    scored_texts = texts.select("norm", cell_header_score(F.col("norm"), F.col("fields")).alias("cell_score"))
     rows = (cells.join(scored_texts, "norm", "left")
             .groupBy("file_id", "pos", "row_idx")
             .agg(F.coalesce(F.sum("cell_score"), F.lit(0)).alias("score")))
@@ -179,11 +179,13 @@ def header_scores(headers: DataFrame, vocab: DataFrame, vectors: DataFrame | Non
                                  "norm", "left")
     else:
         distinct = distinct.withColumn("hvec", F.lit(None).cast("array<float>"))
-    # One-row vocabulary attached to each distinct header.
-    with_vocab = distinct.crossJoin(F.broadcast(vocab))
+    # The vocabulary (one row) is read as a scalar subquery: computed once
+    # and handed to every task as a constant.
+    distinct = distinct.withColumn("fields", vocab.select("fields").scalar())
+    fields = F.col("fields")
     h = F.col("norm")
     htok = token_sort(h)
-    exact = F.try_element_at(F.filter("fields", lambda f: F.exists(f["aliases"], lambda a: a["norm"] == h)), F.lit(1))["field"]
+    exact = F.try_element_at(F.filter(fields, lambda f: F.exists(f["aliases"], lambda a: a["norm"] == h)), F.lit(1))["field"]
 
     def field_scores(f: Column) -> Column:
         fuzzy = F.array_max(F.transform(f["aliases"], lambda a: similarity_ratio(htok, a["tokens"])))
@@ -193,7 +195,7 @@ def header_scores(headers: DataFrame, vocab: DataFrame, vectors: DataFrame | Non
         return F.struct(f["field_ord"].alias("field_ord"), f["field"].alias("field"),
                         fuzzy.cast("double").alias("fuzzy"), semantic.cast("double").alias("semantic"))
 
-    return with_vocab.select("norm", exact.alias("exact_field"), F.transform("fields", field_scores).alias("scores"))
+    return distinct.select("norm", exact.alias("exact_field"), F.transform(fields, field_scores).alias("scores"))
 
 
 def column_scores(headers: DataFrame, scores: DataFrame) -> DataFrame:
