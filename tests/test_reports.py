@@ -14,6 +14,11 @@ from washboard.plans import explore, reports
 
 CASES = {
     "branch_market_share": (reports.branch_market_share, shares.BRANCH_MARKET_SHARE_SQL),
+    "branch_market_share_custom": (reports.branch_market_share_custom, shares.BRANCH_MARKET_SHARE_CUSTOM_SQL),
+    "branch_market_share_all_time": (reports.branch_market_share_all_time, shares.BRANCH_MARKET_SHARE_ALL_TIME_SQL),
+    "category_branch_share": (reports.category_branch_share, shares.CATEGORY_BRANCH_SHARE_SQL),
+    "brand_share_series": (reports.brand_share_series, shares.BRAND_SHARE_SERIES_SQL),
+    "state_capacity_grid": (reports.state_capacity_grid, capacity.STATE_CAPACITY_GRID_SQL),
     "period_bounds": (reports.period_bounds, dimensions.PERIOD_BOUNDS_SQL),
     "capacity_share_grid": (reports.capacity_share_grid, capacity.CAPACITY_SHARE_GRID_SQL),
     "capacity_bucket_totals": (reports.capacity_bucket_totals, capacity.CAPACITY_BUCKET_TOTALS_SQL),
