@@ -28,6 +28,17 @@ FIELDS = ["sp_cell", "city", "period", "state", "brand", "item", "drying_functio
           "steam_funct_int", "first_activity", "sales_units", "price", "motor_type", "steam_function"]
 
 
+def parsed_by_value(rows: DataFrame, cell_col: str, out_col: str, parse) -> DataFrame:
+    """Add ``out_col = parse(cell)`` computed once per distinct cell value
+    (text and kind) and joined back on a null-safe key."""
+    keyed = rows.withColumn("_vt", F.col(cell_col)["text"]).withColumn("_vk", F.col(cell_col)["kind"])
+    values = keyed.select("_vt", "_vk").distinct()
+    parsed = values.select(F.col("_vt").alias("_pt"), F.col("_vk").alias("_pk"),
+                           parse(F.struct(F.col("_vt").alias("text"), F.col("_vk").alias("kind"))).alias(out_col))
+    cond = keyed["_vt"].eqNullSafe(parsed["_pt"]) & keyed["_vk"].eqNullSafe(parsed["_pk"])
+    return keyed.join(parsed, cond, "left").drop("_vt", "_vk", "_pt", "_pk")
+
+
 @dataclass
 class UploadInputs:
     files: DataFrame
@@ -129,7 +140,11 @@ class UploadPipeline:
 
     @cached_property
     def with_period(self) -> DataFrame:
-        return self.data_rows.withColumn("p", cleaning.period_parts(F.col("f_period")))
+        """Data rows with ``p = struct(year, month)`` of their period cell.
+        Period spellings repeat endlessly, so each distinct cell is parsed
+        once and the result joined back (the lookup is small; adaptive
+        execution broadcasts it after measuring it)."""
+        return parsed_by_value(self.data_rows, "f_period", "p", cleaning.period_parts)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -159,9 +174,10 @@ class UploadPipeline:
             .otherwise(F.lit(0).cast("decimal(12,2)"))
         price = F.when(mapped("price"), cleaning.money_value(F.col("f_price"), 15)) \
             .otherwise(F.lit(0).cast("decimal(15,2)"))
-        launch = F.when(mapped("first_activity"), cleaning.launch_date(F.col("f_first_activity")))
+        launch = F.when(mapped("first_activity"), F.col("launch"))
         texts = {f: cleaning.clean_text(F.col(f"f_{f}")) for f in TEXT_FIELDS}
-        out = self.kept.select(
+        kept = parsed_by_value(self.kept, "f_first_activity", "launch", cleaning.launch_date)
+        out = kept.select(
             "file_id", "row_idx",
             F.col("f_sp_cell.text").alias("sp_cell"),
             texts["city"].alias("city"),
@@ -362,8 +378,8 @@ def drop_invalid_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_launch_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Launch date of each kept row."""
-    k = _rows_pipeline(spark, tables_dir).kept
-    launch = F.when(F.col("fmap").getItem("first_activity").isNotNull(), cleaning.launch_date(F.col("f_first_activity")))
+    k = parsed_by_value(_rows_pipeline(spark, tables_dir).kept, "f_first_activity", "launch", cleaning.launch_date)
+    launch = F.when(F.col("fmap").getItem("first_activity").isNotNull(), F.col("launch"))
     return k.select("file_id", "row_idx", launch.alias("first_activity"))
 
 
