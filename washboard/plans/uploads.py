@@ -255,6 +255,8 @@ def materialized_pipeline(inputs: UploadInputs) -> UploadPipeline:
     base = UploadPipeline(inputs)
     grid = base.grid.checkpoint(eager=True)
     p = UploadPipeline(inputs, grid=grid)
+    # Each step is a cached property; storing the checkpointed copy under the
+    # same name makes every later step read the stored table.
     p.__dict__["header_rows"] = p.header_rows.checkpoint(eager=True)
     p.__dict__["mapping"] = p.mapping.checkpoint(eager=True)
     p.__dict__["missing"] = p.missing.checkpoint(eager=True)
