@@ -6,9 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import simhash
+from washboard.llm import simhash, toxicity
+from washboard.llm.labelled import held_out
 from washboard.sources.tables import read_table
 
+TOXIC_LEVEL = 0.7
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
@@ -18,3 +21,12 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-copy group of every document, by SimHash of three-word shingles within two bits."""
     groups = simhash.near_copy_groups(documents(spark, tables_dir), shingle_words=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, from a model fitted on two thirds of the labels."""
+    docs = documents(spark, tables_dir)
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
+    return (toxicity.score_documents(docs, model)
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                    (F.col("score") >= TOXIC_LEVEL).cast("int").alias("predicted"), "spans"))

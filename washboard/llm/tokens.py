@@ -17,6 +17,8 @@ SPACES = b" \t\n\v\f\r"
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[list(SPACES)] = True
+# ASCII bytes that aren't letters; bytes of other characters count as letters.
+NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -66,12 +68,18 @@ class Words:
         """The text number of every word."""
         return np.repeat(np.arange(self.n_texts), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word; equal words have equal hashes."""
+    def hashes(self, *lengths: int) -> np.ndarray | list[np.ndarray]:
+        """A 64-bit hash of every word; equal words have equal hashes.
+
+        With ``lengths``, the hashes of every word's first bytes, an array per length.
+        """
         n = len(self.data)
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * _powers(_BASE, n), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _powers(_INVERSE, n + 1)[self.start])
+        first, scale = sums[self.start], _powers(_INVERSE, n + 1)[self.start]
+        if not lengths:
+            return mix((sums[self.end] - first) * scale)
+        return [mix((sums[np.minimum(self.end, self.start + k)] - first) * scale) for k in lengths]
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +95,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Cut every text of a string column into words, with A-Z lowered if asked."""
+def split_words(column: pa.Array, lower: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+    """Cut every text of a string column into words, with A-Z lowered if asked.
+
+    ``breaks`` tells for each byte value whether it separates words.
+    """
     data, offsets = text_bytes(column)
     if lower:
         data = LOWER[data]
     n = len(data)
     inside = np.zeros(n + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
