@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import simhash, toxicity
+from washboard.llm import quality, simhash, toxicity
 from washboard.llm.labelled import held_out
 from washboard.sources.tables import read_table
 
@@ -30,3 +30,12 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (toxicity.score_documents(docs, model)
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= TOXIC_LEVEL).cast("int").alias("predicted"), "spans"))
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, from a model fitted on two thirds of the labels."""
+    docs = documents(spark, tables_dir)
+    model = quality.train(docs, read_table(spark, tables_dir, "labels"))
+    return (quality.score_documents(docs, model)
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
