@@ -3,14 +3,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import quality, simhash, toxicity
+from washboard.llm import pieces, quality, simhash, toxicity
 from washboard.llm.labelled import held_out
 from washboard.sources.tables import read_table
 
 TOXIC_LEVEL = 0.7
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +42,14 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (quality.score_documents(docs, model)
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to the very same text.
+
+    ``model_path`` defaults to the 32k vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = pieces.load_pieces(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    coded = documents(spark, tables_dir).select("doc_id", "text", pieces.encode(F.col("text"), vocabulary).alias("ids"))
+    return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
+                        (pieces.decode(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))).alias("restored"))
