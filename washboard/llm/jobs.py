@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import pieces, quality, simhash, toxicity
+from washboard.llm import neighbours, pieces, quality, simhash, toxicity
 from washboard.llm.labelled import held_out
 from washboard.sources.tables import read_table
 
@@ -53,3 +53,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_path: str | No
     coded = documents(spark, tables_dir).select("doc_id", "text", pieces.encode(F.col("text"), vocabulary).alias("ids"))
     return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
                         (pieces.decode(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product over the whole table."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
