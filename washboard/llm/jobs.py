@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import neighbours, pieces, quality, simhash, toxicity
+from washboard.llm import neighbours, pieces, quality, simhash, toxicity, warc
 from washboard.llm.labelled import held_out
+from washboard.session import work_dir
 from washboard.sources.tables import read_table
 
 TOXIC_LEVEL = 0.7
@@ -59,3 +60,21 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product over the whole table."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and report what the archives hold of each.
+
+    A revisit has no payload of its own; size and digest are those of the response it refers to.
+    """
+    path = work_dir(spark, "archives")
+    warc.write_captures(read_table(spark, tables_dir, "pages"), path)
+    captures = (warc.assemble_captures(warc.read_records(spark, path, with_payload=False)).where("main is not null")
+                .select("capture_id", F.col("metadata")[0]["fields"]["page-id"].cast("bigint").alias("page_id"), "main.*"))
+    held = captures.where("type = 'response'").select(
+        F.col("capture_id").alias("refers_to"), F.col("page_id").alias("held_by"),
+        F.col("payload_bytes").alias("held_bytes"), F.col("payload_digest").alias("held_digest"))
+    return (captures.join(held, "refers_to", "left")
+            .select("page_id", F.coalesce("held_bytes", "payload_bytes").alias("payload_bytes"),
+                    F.coalesce("held_digest", "payload_digest").alias("payload_digest"),
+                    F.col("type").alias("record_type"), F.col("held_by").alias("refers_to")))
