@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import neighbours, pieces, quality, simhash, toxicity, warc
+from washboard.llm import mixing, neighbours, pieces, quality, simhash, toxicity, warc
 from washboard.llm.labelled import held_out
 from washboard.session import work_dir
 from washboard.sources.tables import read_table
@@ -78,3 +78,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("page_id", F.coalesce("held_bytes", "payload_bytes").alias("payload_bytes"),
                     F.coalesce("held_digest", "payload_digest").alias("payload_digest"),
                     F.col("type").alias("record_type"), F.col("held_by").alias("refers_to")))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document."""
+    planned = mixing.mix(documents(spark, tables_dir), weights=(5, 2, 1), share=1.5, most=2.0)
+    return mixing.words_taken(*planned).select("doc_id", "size", "source_size", "target", "taken", "source")
