@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import mixing, neighbours, pieces, quality, simhash, toxicity, warc
+from washboard.llm import merkle, mixing, neighbours, pieces, quality, simhash, toxicity, warc
 from washboard.llm.labelled import held_out
 from washboard.session import work_dir
 from washboard.sources.tables import read_table
@@ -84,3 +84,12 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     planned = mixing.mix(documents(spark, tables_dir), weights=(5, 2, 1), share=1.5, most=2.0)
     return mixing.words_taken(*planned).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's Merkle fingerprint, held against an edited copy and the next document."""
+    trees = merkle.edited_documents(documents(spark, tables_dir)).select(
+        "*", F.sha2("edited", 256).alias("edited_sha256"), merkle.fingerprint(F.col("edited")).alias("edited_fingerprint"))
+    near = lambda other: merkle.likeness(F.col("fingerprint"), F.col(other))
+    return trees.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                        near("edited_fingerprint").alias("near_edited"), near("next_fingerprint").alias("near_next"))

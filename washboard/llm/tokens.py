@@ -73,13 +73,28 @@ class Words:
 
         With ``lengths``, the hashes of every word's first bytes, an array per length.
         """
-        n = len(self.data)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _powers(_BASE, n), out=sums[1:])
-        first, scale = sums[self.start], _powers(_INVERSE, n + 1)[self.start]
+        sums = running_hash(_BYTE_VALUES[self.data])
         if not lengths:
-            return mix((sums[self.end] - first) * scale)
-        return [mix((sums[np.minimum(self.end, self.start + k)] - first) * scale) for k in lengths]
+            return range_hash(sums, self.start, self.end)
+        return [range_hash(sums, self.start, np.minimum(self.end, self.start + k)) for k in lengths]
+
+
+def running_hash(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``range_hash`` needs to hash any run of the unsigned 64-bit ``values``."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    return sums, _powers(_INVERSE, len(values) + 1)
+
+
+def range_hash(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the values from start to end, which doesn't depend on where they stand."""
+    total, scale = sums
+    return mix((total[end] - total[start]) * scale[start])
+
+
+def byte_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``running_hash``, for bytes."""
+    return running_hash(_BYTE_VALUES[data])
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
