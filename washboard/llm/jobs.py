@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import merkle, mixing, neighbours, pieces, quality, simhash, toxicity, warc
+from washboard.llm import backoff, merkle, mixing, neighbours, pieces, quality, simhash, toxicity, warc
 from washboard.llm.labelled import held_out
 from washboard.session import work_dir
 from washboard.sources.tables import read_table
@@ -93,3 +93,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     near = lambda other: merkle.likeness(F.col("fingerprint"), F.col(other))
     return trees.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                         near("edited_fingerprint").alias("near_edited"), near("next_fingerprint").alias("near_next"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability by a word-pair model of six sevenths of the corpus."""
+    return backoff.score_documents(documents(spark, tables_dir))
