@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import backoff, merkle, mixing, neighbours, pieces, quality, simhash, toxicity, warc
+from washboard.llm import backoff, merkle, mixing, neighbours, pieces, quality, repeats, simhash, toxicity, warc
 from washboard.llm.labelled import held_out
 from washboard.session import work_dir
 from washboard.sources.tables import read_table
@@ -98,3 +98,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log-probability by a word-pair model of six sevenths of the corpus."""
     return backoff.score_documents(documents(spark, tables_dir))
+
+
+def cut_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without runs of 50 words that an earlier one holds too."""
+    found = repeats.repeated_passages(documents(spark, tables_dir), min_words=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "spans")
