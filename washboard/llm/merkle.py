@@ -126,10 +126,12 @@ def likeness(a: Column, b: Column) -> Column:
 
 def changed_paragraphs(old: str, new: str) -> list[int]:
     """The numbers, from 0, of the paragraphs of ``new`` whose branches ``old`` doesn't have."""
-    nodes = lambda f: [f[i:i + 4] for i in range(ROOT_CHARS, len(f), 4)]
-    branches = lambda f: [tuple(p.split()) for p in " ".join(n if n[0] != "/" else "" for n in nodes(f)).split(";")]
-    known = set(branches(old)[:-1]) if old else set()
-    return [i for i, p in enumerate(branches(new)[:-1]) if p not in known]
+    def branches(tree: str) -> list[str]:
+        nodes = [tree[i:i + 4] for i in range(ROOT_CHARS, len(tree), 4)]
+        return [n for n in nodes if n[0] == ";"]
+
+    known = set(branches(old))
+    return [i for i, branch in enumerate(branches(new)) if branch not in known]
 
 
 def with_next(docs: DataFrame, combine, schema: str) -> DataFrame:

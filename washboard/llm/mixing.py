@@ -165,15 +165,14 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     and ``n_chars``, if there is such a column, is set to its new length.
     """
     _, parts = mix(docs, **settings)
-    taken = parts.groupBy("doc_id", "source", "size", "repeat").agg(F.max("to_word").alias("_upto")).toDF(
-        "_d", "_s", "_n", "_repeat", "_upto")
-    sized = docs.withColumn("_size", word_count(F.col("text")))
-    same = (F.col("doc_id").eqNullSafe(F.col("_d")) & F.col("source").eqNullSafe(F.col("_s"))
-            & (F.col("_size") == F.col("_n")))
-    cut = F.col("_upto") < F.col("_size")
-    out = sized.join(taken, same).withColumn("text", F.when(cut, first_words(F.col("text"), F.col("_upto")))
-                                             .otherwise(F.col("text")))
+    taken = parts.groupBy("doc_id", "source", "size", "repeat").agg(F.max("to_word").alias("upto"))
+    row = F.col("row")
+    rows = docs.select(F.struct("*").alias("row")).withColumn("words", word_count(row["text"]))
+    same = (row["doc_id"].eqNullSafe(F.col("doc_id")) & row["source"].eqNullSafe(F.col("source"))
+            & (F.col("words") == F.col("size")))
+    cut = F.col("upto") < F.col("words")
+    changed = {"text": F.when(cut, first_words(row["text"], F.col("upto"))).otherwise(row["text"])}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(cut, F.char_length("text").cast(docs.schema["n_chars"].dataType))
-                             .otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.when(cut, F.char_length(changed["text"]).cast(docs.schema["n_chars"].dataType)).otherwise(
+            row["n_chars"])
+    return rows.join(taken, same).select(*(changed.get(c, row[c]).alias(c) for c in docs.columns))

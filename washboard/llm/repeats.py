@@ -28,7 +28,8 @@ from washboard.llm.tokens import Words, range_hash, running_hash, split_words
 RUN = 8
 NO_ID = np.iinfo(np.int64).max  # a document without an id comes after all others
 SEVERAL = np.iinfo(np.int64).min
-RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept string, spans array<struct<start:bigint,end:bigint>>"
+RESULT = ("doc_id bigint, text_hash bigint, n_words bigint, n_removed bigint, kept string, "
+          "spans array<struct<start:bigint,end:bigint>>")
 
 
 def suffix_paths(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,14 +79,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A word goes if it lies in a run of ``min_words`` words of one document whose very
     words also follow each other in a document with a smaller doc_id.  All runs are
     judged on the input, not on what is left.  Words are kept apart by white space and
-    compared as they are.  Returns, per row of ``docs`` (doc_id, text): doc_id, n_words,
-    n_removed, kept (the other words, joined by single spaces) and spans (word numbers,
+    compared as they are.  Returns, per row of ``docs`` (doc_id, text): doc_id, text_hash
+    (the text's XXH64 hash), n_words, n_removed, kept (the other words, joined by single spaces) and spans (word numbers,
     from 0, of the removed passages, the end not included).
 
     Null and empty texts have no words.  Rows with one doc_id never cut each other.  A
     null doc_id counts as larger than all others.
     """
-    blocks, bins = document_blocks(docs.withColumn("doc_id", F.col("doc_id").cast("bigint")))
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
+    blocks, bins = document_blocks(docs, "text_hash")
 
     def suffixes(table: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         words = split_words(table["text"].combine_chunks())
@@ -121,7 +123,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         change = np.zeros(len(words.start) + min_words + 1, np.int64)
         change[gone] += 1
         change[gone + min_words] -= 1
-        return _without(table["doc_id"], words, np.cumsum(change)[:len(words.start)] > 0)
+        return _without(table, words, np.cumsum(change)[:len(words.start)] > 0)
 
     runs = exchange(blocks.groupBy("block").applyInArrow(list_runs, PACKED), "<i8", _only)
     nodes = blocks.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(list_nodes, PACKED)
@@ -129,7 +131,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(cut, RESULT)
 
 
-def _without(ids: pa.ChunkedArray, words: Words, gone: np.ndarray) -> pa.Table:
+def _without(table: pa.Table, words: Words, gone: np.ndarray) -> pa.Table:
     """The result rows for texts whose marked words are removed."""
     data = words.data.tobytes()
     kept, spans = [], []
@@ -145,7 +147,7 @@ def _without(ids: pa.ChunkedArray, words: Words, gone: np.ndarray) -> pa.Table:
                   if e > s]
         kept.append(b" ".join(b" ".join(pieces).split()).decode())
     removed = np.append(0, np.cumsum(gone))
-    return pa.table({"doc_id": ids, "n_words": words.counts, "n_removed": np.diff(removed[words.first]),
+    return pa.table({"doc_id": table["doc_id"], "text_hash": table["text_hash"], "n_words": words.counts, "n_removed": np.diff(removed[words.first]),
                      "kept": pa.array(kept, pa.string()),
                      "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
@@ -156,11 +158,13 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Texts that lose nothing stay as they are.  Documents that lose every word go.  The
     others keep their columns; ``n_chars``, if there is such a column, is set anew.
     """
-    found = repeated_passages(docs, min_words).where("n_removed > 0").select("doc_id", "n_words", "n_removed", "kept")
-    found = found.dropDuplicates(["doc_id"]).toDF("_id", "_words", "_removed", "_kept")
-    out = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
-    out = out.where("_removed is null or _removed < _words")
+    found = (repeated_passages(docs, min_words).where("n_removed > 0").dropDuplicates(["doc_id", "text_hash"])
+             .select("doc_id", "text_hash", "kept", (F.col("n_removed") < F.col("n_words")).alias("some_left")))
+    rows = docs.select(F.struct("*").alias("row"))
+    same = (rows["row"]["doc_id"].eqNullSafe(found["doc_id"])) & (F.xxhash64(rows["row"]["text"]) == found["text_hash"])
+    changed = {"text": F.coalesce("kept", F.col("row")["text"])}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_kept").isNotNull(), F.char_length("_kept").cast(
-            docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.withColumn("text", F.coalesce("_kept", "text")).select(*docs.columns)
+        changed["n_chars"] = F.when(F.col("kept").isNotNull(), F.char_length("kept").cast(
+            docs.schema["n_chars"].dataType)).otherwise(F.col("row")["n_chars"])
+    return (rows.join(found, same, "left").where("some_left is null or some_left")
+            .select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns)))
