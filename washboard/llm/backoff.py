@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from washboard.llm.blocks import PACKED, document_blocks, exchange, pack, updated
+from washboard.llm.blocks import PACKED, document_blocks, exchange, pack, unpack, updated
 from washboard.llm.tokens import mix, slices, split_words
 
 END = np.uint64(0x5DEECE66D)  # stands for the end of a text, and for what comes before its first word
@@ -113,9 +113,8 @@ def training_size(docs: DataFrame) -> tuple[int, int]:
                                 bins).to_batches()
 
     def size(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]])
-        uses = sum(int(np.frombuffer(f.as_py(), "<u4").sum()) for f in table["facts"])
-        return pa.table({"uses": [uses], "kinds": [len(np.unique(keys))]})
+        keys, uses, _ = unpack(table, "<u4")
+        return pa.table({"uses": [int(uses.sum(dtype=np.int64))], "kinds": [len(np.unique(keys))]})
 
     packed = docs.where("not held_out").select("text").mapInArrow(words, PACKED)
     total = packed.groupBy("bin").applyInArrow(size, "uses bigint, kinds bigint").agg(F.sum("uses"), F.sum("kinds")).first()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 KEYS_PER_BIN = 1 << 20
 PACKED = "block int, bin int, keys binary, facts binary"
 
@@ -24,7 +24,7 @@ PACKED = "block int, bin int, keys binary, facts binary"
 def document_blocks(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
     """doc_id, text and ``columns`` with each row's block, and the number of bins for its keys.
 
-    A block has about 8 MB of text, or one longer text.  The block follows from the
+    A block has about 4 MB of text, or one longer text.  The block follows from the
     doc_id, so the same document is in the same block in every pass.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -35,7 +35,7 @@ def document_blocks(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
 def pack(block: int, keys: np.ndarray, facts: np.ndarray, bins: int) -> pa.Table:
     """One row per bin with the sorted ``keys`` that belong to it; ``facts`` go with them."""
     upto = np.searchsorted(keys, _bin_edges(bins))
-    rows = [(b, keys[a:e].tobytes(), facts[a:e].tobytes()) for b, (a, e) in enumerate(zip(upto[:-1], upto[1:])) if e > a]
+    rows = [(b, *_squeeze(keys[a:e], facts[a:e])) for b, (a, e) in enumerate(zip(upto[:-1], upto[1:])) if e > a]
     return pa.table({"block": pa.array([block] * len(rows), pa.int32()), "bin": pa.array([r[0] for r in rows], pa.int32()),
                      "keys": pa.array([r[1] for r in rows], pa.binary()),
                      "facts": pa.array([r[2] for r in rows], pa.binary())})
@@ -46,10 +46,26 @@ def _bin_edges(bins: int) -> np.ndarray:
     return np.array([min((b << 64) // bins, (1 << 64) - 1) for b in range(bins + 1)], np.uint64)
 
 
+def _squeeze(keys: np.ndarray, facts: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted keys as their differences, and facts; both with equal bytes of the numbers
+    side by side, where leading zeros take no room."""
+    planes = lambda x: np.ascontiguousarray(x.view(np.uint8).reshape(len(x), x.itemsize).T).tobytes()
+    return tuple(len(x).to_bytes(4, "little") + pa.compress(planes(x), codec="zstd", asbytes=True)
+                 for x in (np.diff(keys, prepend=np.uint64(0)), facts))
+
+
+def _expand(packed: bytes, kind: str) -> np.ndarray:
+    n, size = int.from_bytes(packed[:4], "little"), np.dtype(kind).itemsize
+    if not n:
+        return np.zeros(0, kind)
+    planes = pa.decompress(packed[4:], n * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, n).T).view(kind).ravel()
+
+
 def unpack(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All keys and facts of packed rows, and how many keys each row has."""
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
-    facts = [np.frombuffer(f.as_py(), kind) for f in table["facts"]]
+    keys = [np.cumsum(_expand(k.as_py(), "<u8"), dtype=np.uint64) for k in table["keys"]]
+    facts = [_expand(f.as_py(), kind) for f in table["facts"]]
     return (np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, kind), *facts]),
             np.array([len(k) for k in keys], np.int64))
 
@@ -68,9 +84,9 @@ def exchange(packed: DataFrame, kind: str, combine: Callable[[np.ndarray, np.nda
         news = joint != facts
         upto = np.append(0, np.cumsum(counts))
         parts = [(a + np.flatnonzero(news[a:b])) for a, b in zip(upto[:-1], upto[1:])]
-        return pa.table({"block": table["block"], "bin": table["bin"],
-                         "keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                         "facts": pa.array([joint[p].tobytes() for p in parts], pa.binary())})
+        packed = [_squeeze(keys[p], joint[p]) for p in parts]
+        return pa.table({"block": table["block"], "bin": table["bin"], "keys": pa.array([k for k, _ in packed], pa.binary()),
+                         "facts": pa.array([f for _, f in packed], pa.binary())})
 
     return packed.groupBy("bin").applyInArrow(answer, PACKED)
 
