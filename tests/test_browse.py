@@ -7,9 +7,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from conftest import data_root
-from washboard.operators.browse import parse_numeric_text, parse_period_text
+from washboard.operators.browse import BROWSE_COLUMNS, parse_numeric_text, read_period, request_predicate, view_order_keys
 from washboard.operators.ordering import with_positions
 from washboard.plans import explore
 from washboard.schema import SEARCH_COLUMNS, TEXT_FILTER_COLUMNS
@@ -31,6 +33,29 @@ def like(value: str | None, needle: str) -> bool | None:
     return re.search("".join(out), value, re.S) is not None
 
 
+MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def typed_period(text: str) -> list[tuple]:
+    """The (op, lo, hi, pattern) tests that a typed period condition stands for."""
+    head, *tail = [part.strip() for part in text.strip().lower().split("-")]
+    if len(tail) > 1:
+        return []
+    found = [("month", MONTH_NAMES.index(head[:3]) + 1, None, None)] if head[:3] in MONTH_NAMES else []
+    number = tail[0] if tail else head
+    if re.fullmatch("[+]?[0-9]+", number) and (tail or not found):
+        year = int(number)
+        full = year + 2000 if year < 100 else year
+        found.append(("year", full, None, None) if tail or year >= 100 else ("year_or_mod", full, year, None))
+    return found or ([] if tail else [("year_like", None, None, head)])
+
+
+def period_holds(text: str, year: int, month: int) -> bool:
+    holds = {"month": lambda lo, hi, p: month == lo, "year": lambda lo, hi, p: year == lo,
+             "year_or_mod": lambda lo, hi, p: year == lo or year % 100 == hi, "year_like": lambda lo, hi, p: like(str(year), p)}
+    return all(holds[op](*rest) for op, *rest in typed_period(text))
+
+
 def num_text(v) -> str:
     return format(v, "f") if v is not None else None
 
@@ -60,18 +85,8 @@ def row_matches(row: dict, search, filters) -> bool:
                 if not ok:
                     return False
         elif col == "period":
-            for op, lo, hi, pat in parse_period_text(cond):
-                y, m = row["year"], row["month"]
-                if op == "month":
-                    ok = m == lo
-                elif op == "year":
-                    ok = y == lo
-                elif op == "year_or_mod":
-                    ok = y == lo or y % 100 == hi
-                else:
-                    ok = like(str(y), pat)
-                if not ok:
-                    return False
+            if not period_holds(cond, row["year"], row["month"]):
+                return False
         elif col in TEXT_FILTER_COLUMNS:
             v = row[col]
             if not like(None if v is None else v.lower(), cond.lower().strip()):
@@ -98,12 +113,34 @@ def test_numeric_condition_vectors():
     assert parse_numeric_text("=-5") == [("=", -5.0, None, None)]
 
 
-def test_period_condition_vectors():
-    assert parse_period_text("jun-25") == [("month", 6, None, None), ("year", 2025, None, None)]
-    assert parse_period_text("jun 25") == [("month", 6, None, None)]
-    assert parse_period_text("2025-06") == [("year", 2006, None, None)]
-    assert parse_period_text("25") == [("year_or_mod", 2025, 25, None)]
-    assert parse_period_text("2021-2022-1") == []
+PERIOD_VECTORS = {
+    "jun-25": [("month", 6, None, None), ("year", 2025, None, None)],
+    "jun 25": [("month", 6, None, None)],
+    "2025-06": [("year", 2006, None, None)],
+    "25": [("year_or_mod", 2025, 25, None)],
+    " 2024 ": [("year", 2024, None, None)],
+    "2021-2022-1": [],
+    "May - 2021": [("month", 5, None, None), ("year", 2021, None, None)],
+    "-5": [("year", 2005, None, None)],
+    "jan-": [("month", 1, None, None)],
+    "-": [],
+    "q1": [("year_like", None, None, "%q1%")],
+}
+
+
+def test_period_condition_vectors(spark):
+    df = spark.createDataFrame([(c,) for c in PERIOD_VECTORS], "c string")
+    for text, tests in df.select("c", F.array(*read_period(F.col("c")))).collect():
+        assert [tuple(t) for t in tests if t["op"]] == PERIOD_VECTORS[text], text
+        assert [(*t[:3], t[3] and f"%{t[3]}%") for t in typed_period(text)] == PERIOD_VECTORS[text], text
+
+
+def test_requests_and_saved_views_read_periods_alike(spark):
+    months = spark.range(2003 * 12, 2027 * 12).select((F.col("id") / 12).cast("int").alias("year"),
+                                                      (F.col("id") % 12 + 1).cast("int").alias("month"))
+    for text in [*PERIOD_VECTORS, "02%", "2_2"]:
+        got = {tuple(r) for r in months.filter(request_predicate(None, {"period": text})).collect()}
+        assert got == {tuple(r) for r in months.collect() if period_holds(text, *r)}, text
 
 
 def test_spark_parsing_matches_python_parsing(spark):
@@ -118,7 +155,7 @@ def test_spark_parsing_matches_python_parsing(spark):
                 for piece, c in enumerate(parse_numeric_text(f["condition"]), start=1):
                     want_num.add((v["view_id"], pos, f["column"]) + c)
             if f["column"] == "period":
-                for c in parse_period_text(f["condition"]):
+                for c in typed_period(f["condition"]):
                     want_per.add((v["view_id"], pos) + c)
     got_num = {(r["view_id"], r["filter_pos"], r["column"], r["op"], r["lo"], r["hi"], r["pattern"])
                for r in explore.parse_numeric_conditions(spark, d).collect()}
@@ -166,11 +203,35 @@ def test_saved_view_order_default_and_desc(spark, tiny):
         assert non_null == sorted(non_null, reverse=True)
 
 
+@pytest.mark.parametrize("sort_order", ["desc", "asc", None])
+def test_saved_views_sort_by_every_column(spark, tiny, sort_order):
+    d, sales, _ = tiny
+    table = spark.read.parquet(f"{d}/market_sales.parquet").filter("marketing_id % 5 = 0")
+    rows = {r["marketing_id"]: r.asDict() for r in table.collect()}
+    views = table.crossJoin(spark.createDataFrame([(c, sort_order) for c in BROWSE_COLUMNS],
+                                                  "sort_by string, sort_order string"))
+    keys = view_order_keys(F.col("sort_by"), F.col("sort_order"))
+    order = [getattr(value, how)() for value, how in keys] + [F.col("marketing_id").asc()]
+    place = F.row_number().over(Window.partitionBy("sort_by").orderBy(*order))
+    got = {}
+    for r in views.select("sort_by", "marketing_id", place.alias("place")).orderBy("place").collect():
+        got.setdefault(r["sort_by"], []).append(r["marketing_id"])
+
+    def key(row: dict, column: str):
+        if column == "period":
+            return (False, (row["year"], row["month"]))
+        value = row["price"] * row["sales_units"] if column == "sales_value" and None not in (row["price"], row["sales_units"]) \
+            else row.get(column)
+        return (value is None, 0 if value is None else value.encode() if isinstance(value, str) else value)
+
+    for column in BROWSE_COLUMNS:
+        want = sorted(sorted(rows), key=lambda i: key(rows[i], column), reverse=sort_order == "desc")
+        assert [key(rows[i], column) for i in got[column]] == [key(rows[i], column) for i in want], column
+
+
 def test_positions_cover_skewed_groups(spark):
     rows = [(0 if i % 3 else i % 7, i % 5, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, k int, id int")
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
     got = with_positions(df, ["g"], [F.col("k").desc(), F.col("id").asc()], num_partitions=7)
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("k"), "id")))
     assert {tuple(r) for r in got.select("g", "id", "position").collect()} == \
@@ -178,7 +239,6 @@ def test_positions_cover_skewed_groups(spark):
 
 
 def test_like_helper_edge_cases(spark):
-    from pyspark.sql import functions as F
     from washboard.functions.matching import contains_like
     df = spark.createDataFrame([("a%b", "%"), ("axb", "a_b"), (r"a\b", "\\b"), ("abc", "\\")], "v string, n string")
     got = [r[0] for r in df.select(contains_like(F.col("v"), F.col("n"))).collect()]

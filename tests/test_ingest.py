@@ -117,6 +117,8 @@ def test_load_replaces_table_and_keeps_old_on_failure(spark, uploads):
     assert len(rows) == 3 and "Old" not in {r["brand"] for r in rows}
     assert len({r["marketing_id"] for r in rows}) == 3
     assert len({r["created_at"] for r in rows}) == 1
+    outcomes = {r["file_id"]: r["status"] for r in table.audit.read().collect()}
+    assert outcomes == {1: "completed", 2: "completed", 3: "failed", 4: "failed", 5: "rejected", 6: "completed"}
 
 
 def test_open_refuses_table_without_capacity(spark):
@@ -131,6 +133,7 @@ def test_open_refuses_table_without_capacity(spark):
     ("June 2025", "text", (2025, 6)), ("Jun 15, 2025", "text", (2015, 6)), ("01/06/2025", "text", (2025, 1)),
     ("13/06/2025", "text", (2025, 6)), ("45809", "text", (None, None)), ("Q1-25", "text", (None, None)),
     ("45809", "number", (2025, 6)), ("2025-06-15", "date", (2025, 6)), ("2025-06-15 10:30:00", "text", (2025, 6)),
+    ("01-06/2025", "text", (None, None)), ("0050-06-01", "text", (50, 6)), ("4000000", "number", (12851, 8)),
 ])
 def test_period_vectors(spark, text, kind, want):
     df = spark.createDataFrame([((text, kind),)], "c struct<text:string,kind:string>")
@@ -142,6 +145,7 @@ def test_period_vectors(spark, text, kind, want):
     ("01/06/2025", dt.date(2025, 6, 1)), ("2025/06/01", dt.date(2025, 6, 1)), ("June-25", dt.date(2025, 6, 1)),
     ("Jun-68", dt.date(2068, 6, 1)), ("Jun-69", dt.date(1969, 6, 1)), ("0", None), ("TBD", None),
     ("31-02-2020", None), ("2 Feb 2020", dt.date(2020, 2, 2)), ("1-6-2025", dt.date(2025, 6, 1)),
+    ("01-06/2025", None),
 ])
 def test_launch_date_vectors(spark, text, want):
     df = spark.createDataFrame([((text, "text"),)], "c struct<text:string,kind:string>")
@@ -152,6 +156,9 @@ def test_launch_date_vectors(spark, text, want):
     ("3.9", 3, Decimal("3.90")), ("-2.7", -2, Decimal("-2.70")), ("1,200", 0, Decimal("0.00")),
     ("7 kg", 0, Decimal("0.00")), ("N/A", 0, Decimal("0.00")), (" 1e3 ", 1000, Decimal("1000.00")),
     ("0.125", 0, Decimal("0.13")), ("99999999999", None, Decimal("99999999999.00")),
+    ("3.99999999999999", 3, Decimal("4.00")), ("0.00499999999999", 0, Decimal("0.00")),
+    ("3." + "9" * 40, 3, Decimal("4.00")), ("-2147483648", -2147483648, Decimal("-2147483648.00")),
+    ("2147483648", None, Decimal("2147483648.00")),
 ])
 def test_number_vectors(spark, text, units, price):
     df = spark.createDataFrame([((text, "text"),)], "c struct<text:string,kind:string>")
@@ -189,3 +196,8 @@ def test_header_normalization_and_similarity(spark):
         sx, sy = " ".join(sorted(x.split())), " ".join(sorted(y.split()))
         want = 100.0 if not sx and not sy else 200.0 * lcs(sx, sy) / (len(sx) + len(sy))
         assert g == pytest.approx(want)
+
+
+def test_cosine_of_zero_vectors(spark):
+    df = spark.createDataFrame([([0.0, 0.0], [1.0, 2.0]), ([1.0, 0.0], [1.0, 0.0])], "u array<float>, v array<float>")
+    assert [r[0] for r in df.select(headers.cosine(F.col("u"), F.col("v"))).collect()] == [0.0, 1.0]

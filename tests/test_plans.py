@@ -29,6 +29,12 @@ def test_reports_run_without_python_and_read_few_columns(spark, small_dir):
     assert schemas and all("item" not in s and "price" not in s for s in schemas)
 
 
+def test_share_reports_read_the_sales_rows_once(spark, small_dir):
+    for job in (reports.branch_market_share, reports.branch_market_share_custom, reports.category_branch_share):
+        schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan(job(spark, small_dir)).split("== Initial Plan ==")[0])
+        assert sum("sales_units" in s for s in schemas) == 1, job.__name__
+
+
 def test_browse_filters_reach_the_scan(spark, small_dir):
     p = plan(explore.browse_match_count(spark, small_dir))
     assert "PushedFilters" in p and "EqualTo(year,2024)" in p

@@ -1,5 +1,5 @@
-"""Streaming upload load: files arriving over time load once each, also
-across a restart on the same checkpoint."""
+"""Streaming upload load: every row loads once, however an upload's rows are
+spread over the arriving files, also across a restart on the same checkpoint."""
 
 from __future__ import annotations
 
@@ -7,49 +7,53 @@ import datetime as dt
 import os
 import tempfile
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import pytest
 
 from conftest import data_root
+from washboard.plans.load import clean_uploads
 from washboard.plans.uploads import UploadInputs
-from washboard.schema import SALES_SCHEMA
+from washboard.schema import DATA_COLUMNS
 from washboard.streaming.ingest import grid_stream, run_stream_ingest
 
 FILES_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp, byte_size bigint, sheet_names array<string>"
-CELL = pa.struct([("text", pa.string()), ("kind", pa.string())])
-ROWS = pa.schema([("file_id", pa.int64()), ("sheet", pa.string()), ("row_idx", pa.int64()), ("cells", pa.list_(CELL))])
+ROWS_SCHEMA = "file_id bigint, sheet string, row_idx bigint, cells array<struct<text:string,kind:string>>"
 
+# Three made-up uploads; the last one lacks a period column.
+UPLOADS = {
+    1: ["Channel,Period,Brand,Units Sold", "Retail,Jun-25,Acme,3", "Online,Jul-25,Bolt,4", "Online,Jul-25,Bolt,4"],
+    2: ["Channel,Period,Brand,Units Sold", "Retail,Aug-25,Crux,5"],
+    3: ["Channel,Brand,Units Sold", "Retail,Crux,5"],
+}
+ROWS = [(file_id, None, i, [(text, "text") for text in line.split(",")])
+        for file_id, lines in UPLOADS.items() for i, line in enumerate(lines)]
 
-def write_upload(folder: str, file_id: int, lines: list[list[str]]) -> None:
-    data = {"file_id": [], "sheet": [], "row_idx": [], "cells": []}
-    for i, line in enumerate(lines):
-        data["file_id"].append(file_id)
-        data["sheet"].append(None)
-        data["row_idx"].append(i)
-        data["cells"].append([{"text": c, "kind": "text"} for c in line])
-    pq.write_table(pa.table(data, schema=ROWS), os.path.join(folder, f"upload-{file_id}.parquet"))
 
-
-def test_files_load_once_across_restart(spark):
+@pytest.fixture(scope="module")
+def inputs(spark):
     d = os.path.join(data_root(), "sf0.001")
+    files = [(i, f"{i}.csv", dt.datetime(2025, 1, i), 1, None) for i in UPLOADS]
+    return UploadInputs(spark.createDataFrame(files, FILES_SCHEMA), spark.createDataFrame(ROWS, ROWS_SCHEMA),
+                        spark.read.parquet(f"{d}/header_aliases.parquet"), spark.read.parquet(f"{d}/phrase_vectors.parquet"))
+
+
+# The rows that arrive together; after the first list of each case the load is stopped and started again.
+ARRIVALS = {
+    "all at once": [[ROWS]],
+    "file by file": [[ROWS[:4]], [ROWS[4:6], ROWS[6:]]],
+    "mixed, header last": [[ROWS[7:] + ROWS[2:4]], [ROWS[5:7] + ROWS[1:2], ROWS[:1] + ROWS[4:5]]],
+}
+
+
+@pytest.mark.parametrize("arrivals", ARRIVALS.values(), ids=ARRIVALS)
+def test_rows_load_once_in_any_order(spark, inputs, arrivals):
     src, out = tempfile.mkdtemp(prefix="grid-src-"), tempfile.mkdtemp(prefix="grid-out-")
-    files = spark.createDataFrame([(1, "a.csv", dt.datetime(2025, 1, 1), 1, None),
-                                   (2, "b.csv", dt.datetime(2025, 1, 2), 1, None)], FILES_SCHEMA)
-    # Two made-up uploads with the same layout.
-    header = ["Channel", "Period", "Brand", "Units Sold"]
-    write_upload(src, 1, [header, ["Retail", "Jun-25", "Acme", "3"], ["Online", "Jul-25", "Bolt", "4"]])
-    inputs = UploadInputs(files, spark.createDataFrame([], ROWS_SCHEMA_STR), spark.read.parquet(f"{d}/header_aliases.parquet"),
-                          spark.read.parquet(f"{d}/phrase_vectors.parquet"))
-    sales, audit = run_stream_ingest(inputs, grid_stream(spark, src, inputs.rows.schema), out)
-    assert sales.read_all(SALES_SCHEMA).count() == 2
-
-    write_upload(src, 2, [header, ["Retail", "Aug-25", "Crux", "5"]])
-    sales, audit = run_stream_ingest(inputs, grid_stream(spark, src, inputs.rows.schema), out)
-    rows = sales.read_all(SALES_SCHEMA).collect()
-    assert sorted((r["brand"], r["sales_units"]) for r in rows) == [("Acme", 3), ("Bolt", 4), ("Crux", 5)]
-    assert len({r["marketing_id"] for r in rows}) == 3
-    done = {r["file_id"]: r["status"] for r in audit.read_all("file_id bigint, status string").collect()}
-    assert done == {1: "completed", 2: "completed"}
-
-
-ROWS_SCHEMA_STR = "file_id bigint, sheet string, row_idx bigint, cells array<struct<text:string,kind:string>>"
+    for run in arrivals:
+        for rows in run:
+            spark.createDataFrame(rows, ROWS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        loaded = run_stream_ingest(inputs, grid_stream(spark, src, inputs.rows.schema, files_per_batch=1), out)
+    audit, rows = clean_uploads(inputs)
+    by_text = lambda df: sorted(map(str, df.select(*DATA_COLUMNS).collect()))
+    assert by_text(loaded.sales()) == by_text(rows) and rows.count() == 4
+    assert len({r["marketing_id"] for r in loaded.sales().collect()}) == 4
+    assert sorted(map(tuple, loaded.audit().drop("batch_id").collect())) == sorted(map(tuple, audit.collect()))
+    assert {r["file_id"]: r["status"] for r in loaded.audit().collect()} == {1: "completed", 2: "completed", 3: "failed"}

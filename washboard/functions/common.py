@@ -86,9 +86,11 @@ def round2(x: str | Column) -> Column:
 
 
 def pct(part: str | Column, whole: str | Column) -> Column:
-    """Percentage ``part / whole * 100`` as a double, 0.0 unless whole > 0."""
+    """Percentage ``100 * part / whole`` as a double, 0.0 unless whole > 0.
+
+    The product is exact, so only the division rounds."""
     p, w = col(part), col(whole)
-    return F.when(w > 0, p.cast("double") / w.cast("double") * 100.0).otherwise(F.lit(0.0))
+    return F.when(w > 0, p.cast("double") * 100.0 / w.cast("double")).otherwise(F.lit(0.0))
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:

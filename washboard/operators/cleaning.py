@@ -16,15 +16,12 @@ from washboard.functions.common import WS_CLASS, strip_ws
 from washboard.functions.matching import is_number_text
 
 # Date layouts tried, in order, for a period cell that is not 'Mon-yy'
-# style; each may be followed by a time of day.  Slashes are read as dashes
-# first, so "yyyy-M-d" also covers yyyy/M/d, "M-d-yyyy" covers M/d/yyyy and
-# "d-M-yyyy" covers d/M/yyyy, in the same order of preference.
-PERIOD_DATE_FORMATS = ["yyyy-M-d", "M-d-yyyy", "d-M-yyyy", "d MMM yyyy"]
-
-# Launch-date layouts tried in order (slashes read as dashes, so d/M/yyyy
-# and yyyy/M/d are covered); the two-digit-year layouts read 69-99 as 19yy
-# and 00-68 as 20yy; the last group are day-first general forms.
-LAUNCH_DATE_FORMATS = ["d-M-yyyy", "yyyy-M-d"]
+# style; each may be followed by a time of day.
+PERIOD_DATE_FORMATS = ["yyyy-M-d", "yyyy/M/d", "M/d/yyyy", "d/M/yyyy", "M-d-yyyy", "d-M-yyyy", "d MMM yyyy"]
+
+# Launch-date layouts tried in order; the two-digit-year layouts read 69-99
+# as 19yy and 00-68 as 20yy; the last group are day-first general forms.
+LAUNCH_DATE_FORMATS = ["d-M-yyyy", "yyyy-M-d", "d/M/yyyy", "yyyy/M/d"]
 LAUNCH_MONTH_FORMATS = ["MMM-yy", "MMMM-yy"]
 LAUNCH_GENERAL_FORMATS = ["d MMM yyyy", "d MMMM yyyy", "MMM d, yyyy", "d.M.yyyy"]
 
@@ -42,7 +39,7 @@ def serial_date(text: Column) -> Column:
     count from 1899-12-30, lower ones from 1899-12-31 (the 1900 leap-day
     quirk), and 0 is 1900-01-01.  The fraction (time of day) is dropped."""
     n = text.try_cast("double")
-    f = F.when(F.abs(n) < 3e6, F.when(n < 0, F.ceil(n)).otherwise(F.floor(n))).cast("int")
+    f = F.when(n < 0, F.ceil(n)).otherwise(F.floor(n)).try_cast("int")
     return (F.when(f.isNull(), F.lit(None).cast("date"))
             .when(f >= 61, F.date_add(F.lit("1899-12-30").cast("date"), f))
             .when(f == 0, F.lit("1900-01-01").cast("date"))
@@ -69,9 +66,7 @@ def period_parts(cell: Column) -> Column:
     m1 = F.when(letters != "", F.try_element_at(months, F.lower(F.substring(letters, 1, 3))))
     y1 = F.when(digits != "", F.when(F.length(digits) == 2, digits.try_cast("int") + 2000)
                 .otherwise(digits.try_cast("int")))
-    stripped = F.translate(F.regexp_replace(t, _TIME_SUFFIX, ""), "/", "-")
-    general = _first_date(stripped, PERIOD_DATE_FORMATS)
-    general = F.when(F.year(general) > 100, general)
+    general = _first_date(F.regexp_replace(t, _TIME_SUFFIX, ""), PERIOD_DATE_FORMATS)
     date = (F.when(kind == "number", serial_date(text))
             .when(kind == "date", F.try_to_date(text, "yyyy-MM-dd")))
     year = (F.when(text.isNull(), F.lit(None).cast("int"))
@@ -93,8 +88,7 @@ def launch_date(cell: Column) -> Column:
     t = strip_ws(text)
     month_year = _first_date(t, LAUNCH_MONTH_FORMATS)
     month_year = F.when(F.year(month_year) >= 2069, F.add_months(month_year, -1200)).otherwise(month_year)
-    dashed = F.translate(t, "/", "-")
-    parsed = F.coalesce(_first_date(dashed, LAUNCH_DATE_FORMATS), month_year, _first_date(t, LAUNCH_GENERAL_FORMATS))
+    parsed = F.coalesce(_first_date(t, LAUNCH_DATE_FORMATS), month_year, _first_date(t, LAUNCH_GENERAL_FORMATS))
     return (F.when(text.isNull(), F.lit(None).cast("date"))
             .when(kind == "number", serial_date(text))
             .when(kind == "date", F.try_to_date(text, "yyyy-MM-dd"))
@@ -103,18 +97,21 @@ def launch_date(cell: Column) -> Column:
 
 
 def number_value(cell: Column) -> Column:
-    """The cell as DECIMAL(38,10); 0 when missing or not a plain decimal;
-    NULL when it is a number too large to hold (the load then fails)."""
+    """The cell as DECIMAL(38,18); 0 when missing or not a plain decimal;
+    NULL when it is a number too large to hold (the load then fails).
+    Digits past the 17th place are cut, not rounded, so that rounding or
+    truncating the value later sees the number as written."""
     text = cell["text"]
     ok = text.isNotNull() & is_number_text(text)
-    return F.when(ok, strip_ws(text).try_cast("decimal(38,10)")).otherwise(F.lit(0).cast("decimal(38,10)"))
+    digits = F.regexp_replace(strip_ws(text), r"(\.[0-9]{17})[0-9]+", "$1")
+    return F.when(ok, digits.try_cast("decimal(38,18)")).otherwise(F.lit(0).cast("decimal(38,18)"))
 
 
 def units_value(cell: Column) -> Column:
     """Units truncated toward zero as INT (NULL when out of range)."""
     v = number_value(cell)
     whole = F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v))
-    return F.when(F.abs(v) < 2147483648, whole.try_cast("int"))
+    return whole.try_cast("int")
 
 
 def money_value(cell: Column, precision: int) -> Column:

@@ -70,11 +70,12 @@ def similarity_ratio(a: Column, b: Column) -> Column:
 
 
 def cosine(u: Column, v: Column) -> Column:
-    """Cosine similarity of two float vectors, computed in double."""
+    """Cosine similarity of two float vectors, computed in double; 0 when one is all zeros."""
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")), F.lit(0.0),
                            lambda acc, z: acc + z)
-    return dot(u, v) / (F.sqrt(dot(u, u)) * F.sqrt(dot(v, v)))
+    norms = F.sqrt(dot(u, u)) * F.sqrt(dot(v, v))
+    return F.when(norms == 0, F.lit(0.0)).otherwise(dot(u, v) / norms)
 
 
 # --------------------------------------------------------------------------

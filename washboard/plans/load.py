@@ -1,55 +1,55 @@
 """Loading the sales table and publishing report tables.
 
 ``load_uploads`` runs the whole upload pipeline and replaces the sales table
-with the rows of every file that loads completely.  The small per-file
-decisions (header row, column mapping, failure reasons) are checkpointed
-to the shared folder once, so the big pass over the grid rows reads them as
-plain tables; the write then makes the new version visible in one step.
+with the rows of every file that loads completely.  Rows are cleaned once and
+stored; the per-file outcome and the new table version both come from the
+stored rows.  The write makes the new version visible in one step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from washboard.plans import reports
 from washboard.plans.uploads import UploadInputs, materialized_pipeline
 from washboard.schema import DATA_COLUMNS, SALES_COLUMNS
-from washboard.session import work_dir
+from washboard.session import stored, work_dir
 from washboard.sources.store import SalesTable, VersionedTable
 from washboard.sources.tables import SALES, table_path
 
 
-def with_row_ids(rows: DataFrame, grid: DataFrame) -> DataFrame:
-    """Add a unique, deterministic ``marketing_id``: a per-file offset
-    (running total of earlier files' row spans, in file_id order) plus the
-    row's index in its file.  The offsets come from one row per file."""
-    spans = grid.groupBy("file_id").agg((F.max("row_idx") + 1).alias("span"))
-    before = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select("file_id", F.coalesce(F.sum("span").over(before), F.lit(0)).alias("offset"))
-    return rows.join(offsets, "file_id").withColumn("marketing_id", (F.col("offset") + F.col("row_idx") + 1).cast("long"))
+def clean_uploads(inputs: UploadInputs) -> tuple[DataFrame, DataFrame]:
+    """The outcome of every upload, and the typed rows (with their file_id) of
+    those that load completely.
+
+    Files that fail (missing channel or period column, a number out of range,
+    an over-long text) or are rejected by type have an outcome and no rows.
+    """
+    p = materialized_pipeline(inputs)
+    p.__dict__["typed"] = stored(p.typed, "typed-rows")
+    audit = stored(p.audit, "audit")
+    done = audit.filter(F.col("status") == "completed").select("file_id")
+    return audit, p.conformed.join(done, "file_id", "left_semi")
 
 
 def load_uploads(inputs: UploadInputs, table: SalesTable,
                  load_time: dt.datetime | None = None) -> tuple[DataFrame, str]:
     """Replace ``table`` with the rows of every completely loadable upload.
 
-    Returns the per-file audit and the new version's path.  Files that fail
-    (missing channel or period column, a number out of range, an over-long
-    text) or are rejected by type add no rows; the table is replaced even
-    when no rows load, which empties it.
+    Returns the per-file audit, which ``table.audit`` keeps, and the new
+    version's path.  The table is replaced even when no rows load, which
+    empties it.
     """
     when = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    p = materialized_pipeline(inputs)
-    audit = p.audit.checkpoint(eager=True)
-    done = audit.filter(F.col("status") == "completed").select("file_id")
-    rows = p.conformed.join(done, "file_id", "left_semi")
-    rows = with_row_ids(rows, p.grid)
+    audit, rows = clean_uploads(inputs)
     stamp = F.lit(when).cast("timestamp")
-    out = rows.select("marketing_id", *DATA_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at"))
+    out = rows.select((F.monotonically_increasing_id() + 1).alias("marketing_id"), *DATA_COLUMNS,
+                      stamp.alias("created_at"), stamp.alias("updated_at"))
     version = table.replace(out.select(*SALES_COLUMNS))
+    table.audit.write(audit)
     return audit, version
 
 

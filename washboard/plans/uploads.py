@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from washboard.operators import cleaning, headers
 from washboard.operators.ordering import with_positions
-from washboard.session import checkpoint_root
+from washboard.session import stored
 from washboard.schema import DATA_COLUMNS, TEXT_FIELDS, TEXT_LIMITS
 from washboard.sources import uploads
 from washboard.sources.tables import HEADER_ALIASES, PHRASE_VECTORS, UPLOAD_FILES, UPLOAD_ROWS, read_table
@@ -44,9 +44,8 @@ class UploadInputs:
 class UploadPipeline:
     """All steps of loading uploaded files, as lazy DataFrames."""
 
-    def __init__(self, inputs: UploadInputs, grid: DataFrame | None = None):
+    def __init__(self, inputs: UploadInputs):
         self.inputs = inputs
-        self._grid = grid
 
     # -- files and grid ----------------------------------------------------
     @cached_property
@@ -59,8 +58,6 @@ class UploadPipeline:
 
     @cached_property
     def grid(self) -> DataFrame:
-        if self._grid is not None:
-            return self._grid
         return uploads.scan_grid(self.inputs.files, self.inputs.rows, clean=False)
 
     # -- header and mapping ----------------------------------------------------
@@ -220,35 +217,22 @@ class UploadPipeline:
                         .cast("long").alias("records_count"),
                         error.alias("error"))
 
-    @cached_property
-    def loadable_rows(self) -> DataFrame:
-        """Conformed rows of completed files."""
-        done = self.audit.filter(F.col("status") == "completed").select("file_id")
-        return self.conformed.join(done, "file_id", "left_semi")
-
 
 def materialized_pipeline(inputs: UploadInputs) -> UploadPipeline:
-    """A pipeline whose grid and per-file decision tables are checkpointed.
+    """A pipeline whose per-file decision tables (header row, column mapping,
+    missing fields) are stored.
 
-    The grid is read by several steps (header search, widths, data rows);
-    checkpointing it once replaces repeated scans and de-duplication
-    shuffles with one write and cheap re-reads, and cuts the lineage so a
-    lost executor does not recompute the whole upload table.
+    The grid rows themselves are read from their table by each step, with
+    only the columns that the step needs.
     """
-    checkpoint_root(inputs.files.sparkSession)
-    base = UploadPipeline(inputs)
-    grid = base.grid.checkpoint(eager=True)
-    p = UploadPipeline(inputs, grid=grid)
-    # Each step is a cached property; storing the checkpointed copy under the
-    # same name makes every later step read the stored table.
-    p.__dict__["header_rows"] = p.header_rows.checkpoint(eager=True)
-    p.__dict__["mapping"] = p.mapping.checkpoint(eager=True)
-    p.__dict__["missing"] = p.missing.checkpoint(eager=True)
-    p.__dict__["file_maps"] = p.file_maps.checkpoint(eager=True)
+    p = UploadPipeline(inputs)
+    # Each step is a cached property; keeping the stored copy under the same
+    # name makes every later step read the stored table.
+    for step in ("header_rows", "mapping", "missing", "file_maps"):
+        p.__dict__[step] = stored(getattr(p, step), step)
     return p
 
 
-
 # --------------------------------------------------------------------------
 # Jobs
 # --------------------------------------------------------------------------
@@ -258,8 +242,8 @@ def _pipeline(spark: SparkSession, tables_dir: str) -> UploadPipeline:
 
 
 def _rows_pipeline(spark: SparkSession, tables_dir: str) -> UploadPipeline:
-    """Pipeline for the row-level steps: grid and per-file decisions are
-    checkpointed first, so the pass over the data rows reads them back
+    """Pipeline for the row-level steps: per-file decisions are stored
+    first, so the pass over the data rows reads them back
     instead of recomputing the header search and column matching."""
     return materialized_pipeline(UploadInputs.read(spark, tables_dir))
 

@@ -6,8 +6,8 @@ committer marks with a ``_SUCCESS`` file written after every data file is
 in place.  Readers always open the newest committed version, so they see
 the old table or the new one and never a mix; a failed or stopped write
 leaves an uncommitted folder that readers ignore, and the previous version
-stays readable.  Versions are named by write time, so "newest" is the
-largest name.
+stays readable.  Versions are numbered, so "newest" is the largest name
+whatever the writers' clocks say.
 
 Files are listed through Hadoop's FileSystem API, so the same code works
 on local disks, HDFS and object stores.
@@ -15,7 +15,6 @@ on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +79,9 @@ class VersionedTable:
         return self.current_version() is not None
 
     def new_version_path(self) -> str:
-        return f"{self.root}/{VERSIONS}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        names = [st.getPath().getName() for st in self._children(f"{self.root}/{VERSIONS}")]
+        last = max((int(name[1:].split("-")[0]) for name in names), default=0)
+        return f"{self.root}/{VERSIONS}/v{last + 1:020d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame) -> str:
         """Write ``df`` as a new version; it becomes current when the write
@@ -131,6 +132,14 @@ class SalesTable(VersionedTable):
         return self.read(SALES_SCHEMA).select(*SALES_COLUMNS)
 
     def replace(self, rows: DataFrame) -> str:
-        """Replace the whole table with ``rows`` (all 19 columns) in one step."""
+        """Replace the whole table with ``rows`` (all 19 columns) in one step.
+
+        Rows are first gathered by month, a large month in several parts, so
+        that each month gets a few large files."""
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SALES_SCHEMA.fields])
-        return self.write(typed)
+        return self.write(typed.hint("rebalance", F.col("year"), F.col("month")))
+
+    @property
+    def audit(self) -> VersionedTable:
+        """The outcome of each file, one version per load."""
+        return VersionedTable(self.spark, f"{self.root}/_audit")

@@ -54,13 +54,6 @@ def file_sources(files: DataFrame) -> DataFrame:
     return routed.join(sheets, "file_id", "left")
 
 
-def distinct_grid_rows(rows: DataFrame) -> DataFrame:
-    """Grid rows with repeated deliveries of the same (file, sheet, row)
-    removed.  Such repeats are exact copies, so a distinct over all columns
-    (a hash aggregate, with a map-side pass) removes them."""
-    return rows.distinct()
-
-
 def clean_cell(cell: Column) -> Column:
     """One cell with a missing-value marker turned into an empty cell."""
     empty = F.struct(F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("kind"))
@@ -84,6 +77,5 @@ def scan_grid(files: DataFrame, rows: DataFrame, clean: bool = True) -> DataFram
     joined = grid.join(sources, "file_id")
     keep = (((F.col("reader") == "csv") & grid["sheet"].isNull())
             | ((F.col("reader") == "workbook") & (grid["sheet"] == sources["sheet"])))
-    picked = joined.filter(keep).select(grid["file_id"], grid["sheet"], grid["row_idx"], grid["cells"])
-    grid = distinct_grid_rows(picked).select("file_id", "row_idx", "cells")
+    grid = joined.filter(keep).select(grid["file_id"], grid["row_idx"], grid["cells"])
     return grid.withColumn("cells", clean_cells(F.col("cells"))) if clean else grid

@@ -1,66 +1,95 @@
 """Loading uploads continuously as their grid rows arrive.
 
-``upload_rows`` is read as a file stream.  Each micro-batch holds the rows
-of the upload files that arrived since the last batch; an upload counts as
-complete when the stream file carrying its rows has arrived, so uploads
-must not be split across stream files.  Each batch runs the same upload
-pipeline as a batch load on its own rows and appends the rows of every
-fully loadable file to the sales table, plus one audit row per finished
-file.
-
-The table is an append log of committed batch folders (``batch=<id>``): a
-batch's rows become visible only when its write commits, a batch that is
-replayed after a restart finds its folder already committed and writes
-nothing, and the streaming checkpoint records which input files were
-consumed.  So every loaded row appears exactly once, whatever the restarts.
+``upload_rows`` is read as a file stream.  The rows of one upload may arrive
+in several batches and in any order, so each batch keeps its grid rows and
+then loads every upload it touched anew, from all rows that have arrived.
+The clean rows and one outcome per upload are stored under the batch's number.
+Readers see, for each upload, the result of the newest batch that touched it.
+
+All three are logs of committed batch folders.  A batch that is replayed after
+a restart finds its folders committed and writes nothing, and the streaming
+checkpoint records which input files were consumed.  So every loaded row
+appears exactly once, whatever the restarts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.plans.load import with_row_ids
-from washboard.plans.uploads import UploadInputs, materialized_pipeline
+from washboard.plans.load import clean_uploads
+from washboard.plans.uploads import UploadInputs
 from washboard.schema import DATA_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from washboard.session import work_dir
 from washboard.sources.store import COMMIT_MARKER, VersionedTable
 from washboard.sources.tables import UPLOAD_ROWS, table_path
 
-# Row ids of one batch are offset by the batch number times this span.
-BATCH_ID_SPAN = 10 ** 12
-
 AUDIT_SCHEMA = "file_id bigint, file_name string, status string, records_count bigint, error string, batch_id bigint"
 
 
 class AppendLog(VersionedTable):
     """A table made of committed, append-only batch folders."""
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id:012d}"
-
-    def committed(self, batch_id: int) -> bool:
-        return self._exists(f"{self.batch_path(batch_id)}/{COMMIT_MARKER}")
+    def batches(self) -> dict[int, str]:
+        """The committed batches and their folders."""
+        paths = [st.getPath().toString() for st in self._children(self.root) if st.isDirectory()]
+        return {int(p.rsplit("/batch-", 1)[1].split("-")[0]): p for p in paths if self._exists(f"{p}/{COMMIT_MARKER}")}
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch; a batch already committed is left as it is."""
-        if not self.committed(batch_id):
-            df.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        if batch_id not in self.batches():
+            df.write.parquet(f"{self.root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}")
 
-    def read_all(self, schema) -> DataFrame:
-        """All committed batches (an uncommitted folder is ignored)."""
-        paths = [st.getPath().toString() for st in self._children(self.root)
-                 if st.isDirectory() and self._exists(f"{st.getPath().toString()}/{COMMIT_MARKER}")]
+    def read_batches(self, schema, wanted: set[int] | None = None) -> DataFrame:
+        """The rows of the ``wanted`` committed batches, or of all."""
+        paths = [p for n, p in self.batches().items() if wanted is None or n in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def grid_stream(spark: SparkSession, source: str, schema) -> DataFrame:
+class StreamedSales:
+    """The sales rows and upload outcomes that a streaming load keeps under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.grid = AppendLog(spark, f"{root}/grid")
+        self.rows = AppendLog(spark, f"{root}/sales")
+        self.outcomes = AppendLog(spark, f"{root}/audit")
+
+    def audit(self) -> DataFrame:
+        """One row per upload: its outcome after the newest batch that brought rows of it."""
+        newest = F.max_by(F.struct("*"), "batch_id").alias("newest")
+        return self.outcomes.read_batches(AUDIT_SCHEMA).groupBy("file_id").agg(newest).select("newest.*")
+
+    def sales(self) -> DataFrame:
+        """The clean rows of all uploads that load completely, in the sales table's columns."""
+        types = {f.name: f.dataType.simpleString() for f in SALES_SCHEMA.fields}
+        schema = ", ".join(["file_id bigint", "batch_id bigint", *[f"{c} {types[c]}" for c in SALES_COLUMNS[1:]]])
+        rows = self.rows.read_batches(schema).join(self.audit(), ["file_id", "batch_id"], "left_semi")
+        return rows.withColumn("marketing_id", F.monotonically_increasing_id() + 1).select(*SALES_COLUMNS)
+
+    def load_batch(self, inputs: UploadInputs, batch: DataFrame, batch_id: int) -> None:
+        """Keep the batch's grid rows and load the uploads they belong to."""
+        self.grid.append(batch, batch_id)
+        touched = self.grid.read_batches(batch.schema, {batch_id}).select("file_id").distinct()
+        # An upload's earlier rows are in the batches that have an outcome of it.
+        earlier = (self.outcomes.read_batches(AUDIT_SCHEMA).where(F.col("batch_id") < batch_id)
+                   .join(touched, "file_id", "left_semi").select("batch_id").distinct().collect())
+        arrived = self.grid.read_batches(batch.schema, {batch_id, *[r["batch_id"] for r in earlier]})
+        of_touched = lambda df: df.join(touched, "file_id", "left_semi")
+        audit, rows = clean_uploads(UploadInputs(of_touched(inputs.files), of_touched(arrived), inputs.aliases, inputs.vectors))
+        number, stamp = F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp()
+        self.rows.append(rows.select("file_id", number, *DATA_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at")),
+                         batch_id)
+        self.outcomes.append(audit.select("*", number), batch_id)
+
+
+def grid_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1000) -> DataFrame:
     """Upload grid rows of ``source`` (a folder, or one Parquet file whose
-    folder is watched for files of that name) as a file stream, one file
-    per batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    folder is watched for files of that name) as a file stream."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
@@ -69,39 +98,21 @@ def grid_stream(spark: SparkSession, source: str, schema) -> DataFrame:
 
 
 def run_stream_ingest(inputs: UploadInputs, stream: DataFrame, out_root: str,
-                      available_now: bool = True) -> tuple[AppendLog, AppendLog]:
-    """Start (or resume) the streaming load of ``stream`` (grid rows);
-    returns the sales and audit logs under ``out_root``."""
-    spark = stream.sparkSession
-    sales_log = AppendLog(spark, f"{out_root}/sales")
-    audit_log = AppendLog(spark, f"{out_root}/audit")
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        p = materialized_pipeline(UploadInputs(inputs.files, batch, inputs.aliases, inputs.vectors))
-        arrived = batch.select("file_id").distinct()
-        audit = p.audit.join(arrived, "file_id", "left_semi").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        audit = audit.cache()
-        done = audit.filter(F.col("status") == "completed").select("file_id")
-        rows = with_row_ids(p.conformed.join(done, "file_id", "left_semi"), p.grid)
-        stamp = F.current_timestamp()
-        rows = rows.select((F.col("marketing_id") + F.lit(batch_id) * BATCH_ID_SPAN).alias("marketing_id"),
-                           *DATA_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at"))
-        sales_log.append(rows.select(*SALES_COLUMNS), batch_id)
-        audit_log.append(audit, batch_id)
-        audit.unpersist()
-
-    writer = stream.writeStream.option("checkpointLocation", f"{out_root}/checkpoint").foreachBatch(load_batch)
+                      available_now: bool = True) -> StreamedSales:
+    """Start (or resume) the streaming load of ``stream`` (grid rows) into the tables under ``out_root``."""
+    loaded = StreamedSales(stream.sparkSession, out_root)
+    writer = (stream.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
+              .foreachBatch(lambda batch, batch_id: loaded.load_batch(inputs, batch, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
-    return sales_log, audit_log
+    return loaded
 
 
 def stream_ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the upload grid rows into an append-only sales table and
-    return the table after every available file has been processed."""
+    """Stream the upload grid rows into a sales table and return the table
+    after every available file has been processed."""
     inputs = UploadInputs.read(spark, tables_dir)
     stream = grid_stream(spark, table_path(tables_dir, UPLOAD_ROWS), inputs.rows.schema)
-    sales_log, _ = run_stream_ingest(inputs, stream, work_dir(spark, "stream-ingest"))
-    return sales_log.read_all(SALES_SCHEMA).select(*SALES_COLUMNS)
+    return run_stream_ingest(inputs, stream, work_dir(spark, "stream-ingest")).sales()
