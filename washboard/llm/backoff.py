@@ -150,12 +150,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         word, first, keys, counts = grams(table)
-        counts = updated(keys, counts, answers)
+        counts = updated(keys, counts, answers, bins)
         known, base, full = Automaton(keys, counts, total, kinds).walk(word, first)
         return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": np.diff(first),
                          "n_known": known, "train_tokens": np.full(len(known), total), "base_score": base, "score": full})
 
     answers = exchange(blocks.groupBy("block").applyInArrow(count, PACKED), "<u4",
-                       lambda which, counts, n: np.bincount(which, counts, n))
+                       lambda which, counts, n: np.bincount(which, counts, n), by_place=True)
     blocks = blocks.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, RESULT)

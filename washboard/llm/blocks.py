@@ -70,12 +70,14 @@ def unpack(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarr
             np.array([len(k) for k in keys], np.int64))
 
 
-def exchange(packed: DataFrame, kind: str, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> DataFrame:
+def exchange(packed: DataFrame, kind: str, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
+             by_place: bool = False) -> DataFrame:
     """Answer every block's packed rows with what all blocks together know of the keys.
 
     ``combine(which, facts, n)`` returns the joint fact of each of the n keys, ``which``
     being the key's number of every fact.  A block gets no answer for keys whose joint
-    fact is its own.
+    fact is its own.  With ``by_place``, answers name keys by their place in the packed
+    row, which takes far less room and suits blocks that still know all keys they packed.
     """
     def answer(table: pa.Table) -> pa.Table:
         keys, facts, counts = unpack(table, kind)
@@ -84,16 +86,23 @@ def exchange(packed: DataFrame, kind: str, combine: Callable[[np.ndarray, np.nda
         news = joint != facts
         upto = np.append(0, np.cumsum(counts))
         parts = [(a + np.flatnonzero(news[a:b])) for a, b in zip(upto[:-1], upto[1:])]
-        packed = [_squeeze(keys[p], joint[p]) for p in parts]
+        packed = [_squeeze((p - a).astype(np.uint64) if by_place else keys[p], joint[p]) for p, a in zip(parts, upto)]
         return pa.table({"block": table["block"], "bin": table["bin"], "keys": pa.array([k for k, _ in packed], pa.binary()),
                          "facts": pa.array([f for _, f in packed], pa.binary())})
 
     return packed.groupBy("bin").applyInArrow(answer, PACKED)
 
 
-def updated(keys: np.ndarray, facts: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """The facts of a block's sorted ``keys`` after the bins' answers."""
-    news, values, _ = unpack(answers, facts.dtype.str)
+def updated(keys: np.ndarray, facts: np.ndarray, answers: pa.Table, bins: int | None = None) -> np.ndarray:
+    """The facts of a block's sorted ``keys`` after the bins' answers.
+
+    ``bins`` is given for answers by place; ``keys`` are then all keys that the block packed.
+    """
+    news, values, counts = unpack(answers, facts.dtype.str)
     facts = facts.copy()
-    facts[np.searchsorted(keys, news)] = values
+    if bins is None:
+        facts[np.searchsorted(keys, news)] = values
+    else:
+        first = np.searchsorted(keys, _bin_edges(bins))[answers["bin"].to_numpy()]
+        facts[np.repeat(first, counts) + news.astype(np.int64)] = values
     return facts
