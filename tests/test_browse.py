@@ -3,6 +3,7 @@ evaluation of the same rules on small generated tables."""
 
 from __future__ import annotations
 
+import io
 import os
 import re
 
@@ -252,10 +253,16 @@ def test_export_csv_reads_back(spark, tmp_path):
     rows = explore.export_sales_rows(spark, d)
     out = str(tmp_path / "export")
     explore.write_export_csv(rows, out)
-    lines = []
-    for f in sorted(glob.glob(out + "/part-*")):
-        raw = open(f, newline="", encoding="utf-8").read()
-        assert "\r\n" in raw
-        lines += list(pycsv.reader(raw.splitlines()))[1:]
-    want = [r for r in rows.orderBy("position").drop("position").collect()]
-    assert [tuple(x) for x in lines] == [tuple(r) for r in want]
+    text = "".join(open(f, newline="", encoding="utf-8").read() for f in sorted(glob.glob(out + "/part-*")))
+    lines = [tuple(x) for x in pycsv.reader(io.StringIO(text, newline=""))]
+    assert lines == [tuple(rows.columns[1:])] + [tuple(r)[1:] for r in rows.orderBy("position").collect()]
+    assert "\r\n".join(r["line"] for r in explore.read_csv_lines(spark, out).orderBy("line_no").collect()) + "\r\n" == text
+
+
+def test_export_csv_quotes_only_what_needs_it(spark, tmp_path):
+    rows = spark.createDataFrame([(2, " a ", "line\r\nbreak"), (1, 'say "x"', "")], "position long, `Item Model` string, City string")
+    for name, df, want in [("some", rows, ["Item Model,City", '"say ""x""",', ' a ,"line\r\nbreak"']),
+                           ("none", rows.limit(0), ["Item Model,City"])]:
+        explore.write_export_csv(df, str(tmp_path / name))
+        got = explore.read_csv_lines(spark, str(tmp_path / name)).orderBy("line_no").collect()
+        assert [tuple(r) for r in got] == list(enumerate(want, start=1))

@@ -18,6 +18,7 @@ CASES = {
     "branch_market_share_all_time": (reports.branch_market_share_all_time, shares.BRANCH_MARKET_SHARE_ALL_TIME_SQL),
     "category_branch_share": (reports.category_branch_share, shares.CATEGORY_BRANCH_SHARE_SQL),
     "brand_share_series": (reports.brand_share_series, shares.BRAND_SHARE_SERIES_SQL),
+    "sales_by_channel_share": (reports.sales_by_channel_share, shares.SALES_BY_CHANNEL_SHARE_SQL),
     "state_capacity_grid": (reports.state_capacity_grid, capacity.STATE_CAPACITY_GRID_SQL),
     "period_bounds": (reports.period_bounds, dimensions.PERIOD_BOUNDS_SQL),
     "capacity_share_grid": (reports.capacity_share_grid, capacity.CAPACITY_SHARE_GRID_SQL),

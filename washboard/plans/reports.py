@@ -95,6 +95,13 @@ def brand_share_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_share_series_from(_sales(spark, tables_dir))
 
 
+def sales_by_channel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sales channel's share of every state's units over the last 3 months."""
+    sales = _sales(spark, tables_dir)
+    last = table_bounds(sales).last
+    return shares.channel_share(sales, last - 2, last)
+
+
 def share_report_nested_from(sales: DataFrame) -> DataFrame:
     """The 3-month state share report folded into one row per state."""
     return shares.nest_share_report(branch_market_share_from(sales))
