@@ -219,16 +219,15 @@ class UploadPipeline:
 
 
 def materialized_pipeline(inputs: UploadInputs) -> UploadPipeline:
-    """A pipeline whose per-file decision tables (header row, column mapping,
-    missing fields) are stored.
+    """A pipeline whose chosen grid rows and per-file decision tables (header
+    row, column mapping, missing fields) are stored.
 
-    The grid rows themselves are read from their table by each step, with
-    only the columns that the step needs.
+    Each step then has a short plan and reads only the columns that it needs.
     """
     p = UploadPipeline(inputs)
     # Each step is a cached property; keeping the stored copy under the same
     # name makes every later step read the stored table.
-    for step in ("header_rows", "mapping", "missing", "file_maps"):
+    for step in ("grid", "header_rows", "mapping", "missing", "file_maps"):
         p.__dict__[step] = stored(getattr(p, step), step)
     return p
 
