@@ -135,6 +135,20 @@ def test_pieces_match_the_reference_library(tmp_path):
     assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == expected
 
 
+def test_merges_match_the_reference_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(9)
+    # Made-up texts: words, odd spacing, runs of one character and pieces strung together.
+    texts = ["ther", "  two  spaces ", "a\n\n b\t1234,5", "né 日本 🎉", "", " " * 37 + "x", "x" * 300, "=" * 500, "ab" * 200]
+    texts += [sentence(rng, rng.randint(1, 60)) for _ in range(60)]
+    for separator in ("", " ", "   "):
+        texts += [separator.join(library.id_to_piece(rng.randrange(259, 32000)) for _ in range(rng.randint(1, 40))).replace("▁", " ")
+                  for _ in range(200)]
+    ids, first = pieces.load_pieces(path).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == library.encode(texts)
+
+
 def test_pieces_restore_every_text(spark):
     vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = documents(spark).select("text", pieces.encode(F.col("text"), vocabulary).alias("ids"))

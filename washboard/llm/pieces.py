@@ -1,14 +1,16 @@
 """SentencePiece encoding and decoding of whole Arrow batches with NumPy.
 
-The text is cut before each run of spaces, which no piece crosses.  Every different
+The text is cut between characters that no piece holds side by side.  Every different
 chunk is segmented once.  Hashes of all its substrings are looked up among the sorted
-piece hashes.  Chunks of equal length then advance together, one character at a time,
-and keep the best total score so far and the piece that gave it.
+piece hashes.  Chunks of equal length then advance together.  With a unigram model they
+go on by one character at a time and keep the best total score so far and the piece that
+gave it.  With a BPE model each of them joins its best pair of neighbours at a time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ LITERAL_MARK = 0x110000  # above all characters: a mark that the text itself hol
 UNKNOWN_PENALTY = 10.0
 SLICE_BYTES = 4 << 20
 MATRIX_CHARS = 200_000  # characters that are segmented at once
+LONG_CHUNK = 48  # characters from which a chunk's pairs are kept in a heap
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -44,10 +47,102 @@ def _take(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(first - done, count) + np.arange(count.sum())
 
 
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """A number below 2**20 for every two neighbouring characters."""
+    return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(12)
+
+
+def best_widths(score: np.ndarray) -> np.ndarray:
+    """The segmentation with the best total score, by dynamic programming.
+
+    ``score`` is that of ``Pieces.candidates``.  Returns the width of the piece that starts
+    at each character of each chunk, or 0.  Of equal totals, the shortest last piece wins.
+    """
+    _, n, length = score.shape
+    best, width = np.zeros((length + 1, n)), np.zeros((length + 1, n), np.int32)
+    rows = np.arange(n)
+    for end in range(1, length + 1):
+        reach = min(end, len(score))
+        total = best[end - reach:end][::-1] + score[:reach, :, end - 1]
+        pick = total.argmax(axis=0)
+        best[end], width[end] = total[pick, rows], pick + 1
+    at, out = np.full(n, length), np.zeros((n, length), np.int32)
+    while len(rows):
+        size = width[at[rows], rows]
+        at[rows] -= size
+        out[rows, at[rows]] = size
+        rows = rows[at[rows] > 0]
+    return out
+
+
+def merged_widths(score: np.ndarray) -> np.ndarray:
+    """The segmentation by BPE merges, as ``best_widths`` returns it.
+
+    Starting from single characters, every chunk joins the two neighbours that make its
+    best-scored piece, of equal ones the first, until no two make a piece.
+    """
+    widest, n, length = score.shape
+
+    def joint(row: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        fits = size <= widest
+        size = np.where(fits, size, 1)
+        return np.where(fits, score[size - 1, row, start + size - 1], -np.inf)
+
+    width = np.ones((n, length + 1), np.int32)
+    width[:, length] = widest  # nothing can be joined with the end
+    before = np.ones((n, length + 1), np.int32)  # the width of the piece that ends here
+    pair = np.full((n, length), -np.inf, np.float32)
+    if widest > 1:
+        pair[:, :-1] = score[1, :, 1:]
+    rows = np.arange(n)
+    while True:
+        at = pair[rows].argmax(axis=1)
+        more = pair[rows, at] > -np.inf
+        rows, at = rows[more], at[more]
+        if not len(rows):
+            return width[:, :length]
+        second = at + width[rows, at]
+        end = second + width[rows, second]
+        width[rows, at] = before[rows, end] = end - at
+        width[rows, second], pair[rows, second] = 0, -np.inf
+        pair[rows, at] = joint(rows, at, end - at + width[rows, end])
+        inner = at > 0
+        row, at, end = rows[inner], at[inner], end[inner]
+        left = at - before[row, at]
+        pair[row, left] = joint(row, left, end - left)
+
+
+def merged_widths_of_one(score: np.ndarray) -> np.ndarray:
+    """As ``merged_widths`` for one chunk, in a time that hardly grows faster than its length."""
+    widest, length = score.shape
+    width, before = [1] * length + [widest], [1] * (length + 1)
+    start = np.flatnonzero(score[1, 1:] > -np.inf) if widest > 1 else np.zeros(0, np.int64)
+    pairs = [(-s, i, i + 2) for s, i in zip(score[1, start + 1].tolist(), start.tolist())] if len(start) else []
+    heapify(pairs)
+
+    def add(first: int, end: int) -> None:
+        if end - first <= widest and (value := float(score[end - first - 1, end - 1])) > -np.inf:
+            heappush(pairs, (-value, first, end))
+
+    while pairs:
+        _, at, end = heappop(pairs)
+        second = at + width[at]
+        if not width[at] or second >= length or second + width[second] != end:
+            continue  # one of the two has been joined with another piece
+        width[at] = before[end] = end - at
+        width[second] = 0
+        add(at, end + width[end])
+        if at:
+            add(at - before[at], end)
+    return np.array(width[:length], np.int32)
+
+
 @dataclass
 class Pieces:
     """A vocabulary.  ``keys`` are the sorted hashes of the ordinary pieces, ``ids`` and
-    ``scores`` belong to them; ``shown`` holds every id's bytes in decoded text."""
+    ``scores`` belong to them; ``shown`` holds every id's bytes in decoded text.
+    ``joined`` tells for each of the ``_pairs`` whether a piece may hold it, and
+    ``merges`` whether the scores are the ranks of a BPE model."""
 
     keys: np.ndarray
     ids: np.ndarray
@@ -56,6 +151,8 @@ class Pieces:
     byte_ids: np.ndarray
     unknown_id: int
     shown: list[bytes]
+    joined: np.ndarray
+    merges: bool
 
     def __post_init__(self):
         self._maybe = np.zeros(1 << 20, bool)
@@ -88,36 +185,27 @@ class Pieces:
         return score, found
 
     def segment(self, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best segmentation of chunks of one length, laid end to end, by dynamic programming.
+        """The pieces of chunks of one length, laid end to end.
 
-        Returns all ids, chunk by chunk, and the number of ids of each chunk.  Of equal
-        totals, the shortest last piece wins.
+        Returns all ids, chunk by chunk, and the number of ids of each chunk.
         """
-        n = len(codes) // length
         score, found = self.candidates(codes, length)
-        best, width = np.zeros((length + 1, n)), np.zeros((length + 1, n), np.int32)
-        rows = np.arange(n)
-        for end in range(1, length + 1):
-            reach = min(end, len(score))
-            total = best[end - reach:end][::-1] + score[:reach, :, end - 1]
-            pick = total.argmax(axis=0)
-            best[end], width[end] = total[pick, rows], pick + 1
-        at, owner, ids = np.full(n, length), [], []
-        while len(rows):
-            size = width[at[rows], rows]
-            last = found[size - 1, rows, at[rows] - 1]
-            for unknown in np.flatnonzero(last < 0):
-                shown = self._unknown_ids(int(codes[rows[unknown] * length + at[rows[unknown]] - 1]))
-                last[unknown] = shown[0]
-                for more in shown[:0:-1]:
-                    owner.append(rows[unknown:unknown + 1])
-                    ids.append(np.array([more], np.int32))
-            owner.append(rows)
-            ids.append(last)
-            at[rows] -= size
-            rows = rows[at[rows] > 0]
-        owner, ids = np.concatenate(owner)[::-1], np.concatenate(ids)[::-1]
-        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=n)
+        if not self.merges:
+            width = best_widths(score)
+        elif length < LONG_CHUNK:
+            width = merged_widths(score)
+        else:
+            width = np.array([merged_widths_of_one(score[:, i]) for i in range(score.shape[1])])
+        row, start = np.nonzero(width)
+        size = width[row, start]
+        ids = found[size - 1, row, start + size - 1]
+        times, unknown = np.ones(len(ids), np.int64), np.flatnonzero(ids < 0)
+        if len(unknown):
+            shown = [self._unknown_ids(c) for c in codes[row[unknown] * length + start[unknown]].tolist()]
+            times[unknown] = [len(x) for x in shown]
+            ids = np.repeat(ids, times)
+            ids[ids < 0] = np.concatenate(shown)
+        return ids, np.bincount(row, times, len(width)).astype(np.int64)
 
     def _unknown_ids(self, code: int) -> list[int]:
         """The byte pieces of a character, or the unknown piece where the vocabulary has none."""
@@ -132,10 +220,9 @@ class Pieces:
         if not len(codes):
             return np.zeros(0, np.int32), np.zeros(len(strings) + 1, np.int64)
         codes[codes == ord(MARK)] = LITERAL_MARK
-        space, line = codes == 32, codes == 10
-        codes[space] = ord(MARK)
+        codes[codes == 32] = ord(MARK)
         cut = np.ones(len(codes), bool)
-        cut[1:] = space[1:] & ~space[:-1] | line[1:] | line[:-1]
+        cut[1:] = ~self.joined[_pairs(codes)]
         cut[bounds[:-1][bounds[:-1] < len(codes)]] = True
         start = np.flatnonzero(cut)
         length = np.diff(np.append(start, len(codes)))
@@ -173,9 +260,8 @@ class Pieces:
 def load_pieces(path: str) -> Pieces:
     """Read a SentencePiece model file.
 
-    A unigram model's scores are used as they are.  A BPE model scores its pieces by
-    rank, 0, -1, -2 ...; the piece of rank r then gets a probability in proportion to
-    1 / (r + 2), as frequencies fall with rank.
+    A model whose scores are all whole numbers is a BPE model: it scores its pieces by
+    rank, 0, -1, -2 ...  Others are unigram models, with log-probabilities.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     size = model.get_piece_size()
@@ -192,22 +278,23 @@ def load_pieces(path: str) -> Pieces:
             ordinary.append(i)
             shown.append(text.replace(MARK, " ").encode())
     scores = np.array([model.get_score(i) for i in ordinary])
-    if len(scores) and (scores == np.round(scores)).all():
-        scores = 1 / (2.0 - scores)
-        scores = np.log(scores / scores.sum())
-    if any(MARK in texts[i].lstrip(MARK) or "\n" in texts[i][1:] for i in ordinary):
-        raise ValueError("a piece goes on after a space or a line end")
+    joined = np.zeros(1 << 20, bool)
+    for i in ordinary:
+        joined[_pairs(_codes(texts[i]))] = True
     keys = np.array([mix(_sums(_codes(texts[i]))[-1:])[0] for i in ordinary], np.uint64)
     order = np.argsort(keys)
     return Pieces(keys[order], np.array(ordinary, np.int32)[order], scores[order],
-                  max((len(texts[i]) for i in ordinary), default=1), byte_ids, model.unk_id(), shown)
+                  max((len(texts[i]) for i in ordinary), default=1), byte_ids, model.unk_id(), shown,
+                  joined, bool((scores == np.round(scores)).all()))
 
 
 def encode(text: Column, pieces: Pieces) -> Column:
     """The piece ids of a text.
 
-    The text isn't normalised.  Characters without a piece become byte pieces, so
-    decoding gives the very same text.  Null and empty texts have no ids.
+    The ids are those that the SentencePiece library gives, except that a "▁" in the text
+    isn't taken for a space.  The text isn't normalised.  Characters without a piece
+    become byte pieces, so decoding gives the very same text.  Null and empty texts have
+    no ids.
     """
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
