@@ -105,6 +105,22 @@ def test_mix_meets_targets(spark):
     assert mixing.mixed_documents(empty(spark)).count() == 0
 
 
+def test_mixed_documents_follow_the_schedule(spark):
+    docs = documents(spark).where("doc_id < 1000").dropDuplicates(["doc_id"])
+    _, parts = mixing.mix(docs, block_words=100)
+    rows = sorted(parts.collect(), key=lambda r: (r.slot, r.place))
+    begun, expected = set(), []
+    for r in rows:
+        if (r.doc_id, r.repeat) not in begun:
+            begun.add((r.doc_id, r.repeat))
+            expected.append(r.doc_id)
+    assert [r.doc_id for r in mixing.mixed_documents(docs, block_words=100).collect()] == expected
+    slots = {r.doc_id: (r.first_slot, r.last_slot) for r in mixing.words_taken(*mixing.mix(docs, block_words=100)).collect()}
+    for i in set(expected):
+        own = [r.slot for r in rows if r.doc_id == i]
+        assert slots[i] == (min(own), max(own))
+
+
 def unigram_model(vocabulary: dict[str, float]) -> bytes:
     """A SentencePiece model file with the given pieces and byte pieces, written field by field."""
     def field(number, value):

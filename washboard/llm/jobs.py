@@ -81,9 +81,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words a mix of one and a half times the corpus takes from each document."""
+    """How many words a mix of one and a half times the corpus takes from each document, and where they stand."""
     planned = mixing.mix(documents(spark, tables_dir), weights=(5, 2, 1), share=1.5, most=2.0)
-    return mixing.words_taken(*planned).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixing.words_taken(*planned).select("doc_id", "size", "source_size", "target", "taken", "source",
+                                               "first_slot", "last_slot")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,8 +105,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
 
     - documents: doc_id, source, size in words, source_size and target, one row per
       document.  Rows alike in doc_id, source and size are one document.
-    - parts: slot, doc_id, source, size, repeat (0 or more), from_word and to_word.
-      Read in the order of slot, they are the mix.
+    - parts: slot, place (the number of words before it in the slot), doc_id, source,
+      size, repeat (0 or more), from_word and to_word.  Read in the order of slot and
+      place, they are the mix.
 
     A source's words in the mix add up to its target, rounded.  A null text has no words.
     The same input gives the same mix.
@@ -133,7 +134,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     slots = slots.toDF("slot", "_slot_source", "_rank")
     at = F.col("rank") * F.col("block_size")
     parts = (laid.join(slots, F.col("source").eqNullSafe(F.col("_slot_source")) & (F.col("rank") == F.col("_rank")))
-             .select("slot", "doc_id", "source", "size", "repeat",
+             .select("slot", (F.greatest("begin", at) - at).alias("place"), "doc_id", "source", "size", "repeat",
                      (F.greatest("begin", at) - F.col("begin")).alias("from_word"),
                      (F.least("end", at + F.col("block_size")) - F.col("begin")).alias("to_word")))
     targets = targets.withColumnRenamed("source", "_s")
@@ -143,9 +144,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
 
 
 def words_taken(documents: DataFrame, parts: DataFrame) -> DataFrame:
-    """``documents`` with the number of words that the mix takes from each, repeats counted."""
-    taken = (parts.groupBy("doc_id", "source", "size").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
-             .toDF("_d", "_s", "_n", "taken"))
+    """``documents`` with the number of words that the mix takes from each, repeats counted,
+    and the first and last slot that hold any of them."""
+    taken = (parts.groupBy("doc_id", "source", "size")
+             .agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"), F.min("slot"), F.max("slot"))
+             .toDF("_d", "_s", "_n", "taken", "first_slot", "last_slot"))
     same = F.col("doc_id").eqNullSafe(F.col("_d")) & F.col("source").eqNullSafe(F.col("_s")) & (F.col("size") == F.col("_n"))
     return (documents.join(taken, same, "left").drop("_d", "_s", "_n")
             .withColumn("taken", F.coalesce("taken", F.lit(0))))
@@ -158,14 +161,20 @@ def first_words(text: Column, n: Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of a mix, with the columns of ``docs``.
+    """The documents of a mix, with the columns of ``docs``, in the order in which they begin in it.
+
+    Each partition is one stretch of the mix, so every written file has the sources
+    evenly interleaved, and the files in the order of their names are the whole mix.
 
     A document that is taken more than once has a row for each time, one that isn't
     taken has none.  One that is taken in part ends after its last word in the mix,
     and ``n_chars``, if there is such a column, is set to its new length.
     """
     _, parts = mix(docs, **settings)
-    taken = parts.groupBy("doc_id", "source", "size", "repeat").agg(F.max("to_word").alias("upto"))
+    taken = stored(parts.groupBy("doc_id", "source", "size", "repeat").agg(
+        F.max("to_word").alias("upto"), F.min(F.struct("slot", "place")).alias("begins")), "taken")
+    slots = (taken.agg(F.max("begins.slot")).first()[0] or 0) + 1
+    stretches = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row = F.col("row")
     rows = docs.select(F.struct("*").alias("row")).withColumn("words", word_count(row["text"]))
     same = (row["doc_id"].eqNullSafe(F.col("doc_id")) & row["source"].eqNullSafe(F.col("source"))
@@ -175,4 +184,6 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(cut, F.char_length(changed["text"]).cast(docs.schema["n_chars"].dataType)).otherwise(
             row["n_chars"])
-    return rows.join(taken, same).select(*(changed.get(c, row[c]).alias(c) for c in docs.columns))
+    stretch = F.floor(F.col("begins.slot") * stretches / slots).cast("int")
+    return (rows.join(taken, same).repartitionById(stretches, stretch).sortWithinPartitions("begins")
+            .select(*(changed.get(c, row[c]).alias(c) for c in docs.columns)))
