@@ -1,5 +1,5 @@
 """Corpus jobs ``name(spark, tables_dir)`` over the tables ``documents``, ``labels``,
-``embeddings`` and ``pages``, each with the settings used in production."""
+``benchmark``, ``embeddings`` and ``pages``, each with the settings used in production."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washboard.llm import backoff, merkle, mixing, neighbours, pieces, quality, repeats, simhash, toxicity, warc
+from washboard.llm import alignment, backoff, leaks, merkle, mixing, neighbours, pieces, quality, repeats, simhash, toxicity, warc
 from washboard.llm.labelled import held_out
 from washboard.session import work_dir
 from washboard.sources.tables import read_table
 
 TOXIC_LEVEL = 0.7
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +106,21 @@ def cut_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without runs of 50 words that an earlier one holds too."""
     found = repeats.repeated_passages(documents(spark, tables_dir), min_words=50)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """How the tokens of the byte-level vocabulary and of the SentencePiece one line up in every document.
+
+    ``tokenizers_dir`` holds both files and defaults to the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_VOCABULARY), encoding="utf-8") as a, open(os.path.join(folder, PIECE_MODEL), "rb") as b:
+        return alignment.aligned_documents(documents(spark, tables_dir), a.read(), b.read())
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items stand in every document, in runs of ten words, and how many words they cover."""
+    found = leaks.find_passages(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), window_words=10)
+    ids = F.array_join(F.sort_array(F.transform("item_ids", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", leaks.words_hit(F.col("hits")).alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
