@@ -62,7 +62,7 @@ def expected(texts, files):
 
 
 def test_alignment(spark, files, monkeypatch):
-    monkeypatch.setattr(alignment, "PART_CHARS", 50)
+    monkeypatch.setattr(alignment, "BATCH", 7)
     odd = ["a  b", " ", "  x ", "\n\n", "🎉🎉 naïve", "the▁end", "<0x41> <s> <|endoftext|>", "日本語のテキスト", "a" * 300, "tab\tend "]
     docs = documents(spark).where("doc_id != 1004 or doc_id is null").select("doc_id", "text", "source")
     docs = docs.unionByName(spark.createDataFrame([(3000 + i, t, "s") for i, t in enumerate(odd)], docs.schema))

@@ -5,18 +5,21 @@ tokens by bytes; a run of bytes that neither tokenizer cuts is one column.  The
 one matrix with the other transposed, row by row, has an entry for every two tokens that
 share bytes: a link.  Where tokens of both end at the same byte, a group of tokens ends.
 
-How many documents hold a link between two ids is known only corpus-wide.  Texts are
-tokenized once, in slices of bounded size, and each slice lists its different pairs of ids
-once.  The counts are summed and joined back to the slices' lists.
+No token goes on past a space between two words, so every different chunk between such
+spaces is cut and aligned once for a whole slice of texts.  How many documents hold a link
+between two ids is known only corpus-wide: each slice lists its different pairs of ids once,
+and the summed counts are joined back to these lists.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +32,11 @@ from washboard.llm.pieces import MARK, _take
 from washboard.llm.storage import stored
 from washboard.llm.tokens import slices, text_bytes
 
-PART_CHARS = 100_000  # texts go to the tokenizers in parts of about this length
-PART_END = re.compile(r"(?<=\S) (?=\S)")
-DOCUMENT = "struct<doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,n_shared:bigint,groups_sha256:string>"
-SLICE = f"slice bigint, documents array<{DOCUMENT}>, pairs array<bigint>, holders array<int>, links binary"
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+BATCH = 10_000  # chunks that go to a tokenizer at once
+FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_shared"]
+DOCUMENT = f"struct<doc_id:bigint,{','.join(f'{name}:bigint' for name in FIGURES)},groups_sha256:string,n_chunks:bigint>"
+SLICE = f"slice bigint, documents array<{DOCUMENT}>, pairs array<bigint>, holders array<int>, chunks binary, linked binary, links binary"
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_shared bigint, n_best bigint, "
            "count_sum bigint, groups_sha256 string")
 
@@ -71,7 +75,7 @@ def product(left: Ones, right: Ones) -> tuple[np.ndarray, np.ndarray, np.ndarray
 class Cutter:
     """A tokenizer: ``ids`` cuts a list of texts, ``sizes`` and ``data`` hold every id's bytes."""
 
-    def __init__(self, ids, shown: list[bytes]):
+    def __init__(self, ids: Callable[[list[str]], list[list[int]]], shown: list[bytes]):
         self.ids = ids
         self.sizes = np.array([len(s) for s in shown])
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -79,22 +83,12 @@ class Cutter:
 
     def cut(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        out, counts = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            for part in parts(text):
-                out.append(np.array(self.ids(part), np.int64))
-                counts[i] += len(out[-1])
-        return np.concatenate(out), counts
-
-
-def parts(text: str) -> Iterator[str]:
-    """Cut a long text at spaces after a word, where no token goes on; an empty text has no part."""
-    at = 0
-    while at < len(text):
-        space = PART_END.search(text, at + PART_CHARS)
-        end = space.start() if space else len(text)
-        yield text[at:end]
-        at = end + 1
+        ids, counts = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+        for at in range(0, len(texts), BATCH):
+            found = self.ids(texts[at:at + BATCH])
+            counts[at:at + BATCH] = [len(x) for x in found]
+            ids.append(np.fromiter(chain.from_iterable(found), np.int64))
+        return np.concatenate(ids), counts
 
 
 def byte_values() -> dict[str, int]:
@@ -107,15 +101,17 @@ def byte_values() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def byte_level(vocabulary: str) -> Cutter:
-    """A byte-level BPE tokenizer from the text of its JSON file; a space goes before every part."""
+    """A byte-level BPE tokenizer from the text of its JSON file; a space goes before every text."""
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
     values = byte_values()
     tokens = {i: t for t, i in tokenizer.get_vocab().items()}
     shown = [bytes(values.get(c, 0) for c in tokens.get(i, "")) for i in range(max(tokens) + 1)]
-    return Cutter(lambda part: tokenizer.encode(" " + part, add_special_tokens=False).ids, shown)
+    encode = lambda texts: tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
+    return Cutter(lambda texts: [e.ids for e in encode(texts)], shown)
 
 
 @lru_cache(maxsize=2)
@@ -126,7 +122,7 @@ def piece_level(model: bytes) -> Cutter:
     pieces = SentencePieceProcessor(model_proto=model)
     shown = [bytes([int(text[3:5], 16)]) if pieces.is_byte(i) else text.replace(MARK, " ").encode()
              for i, text in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
-    return Cutter(pieces.encode, shown)
+    return Cutter(lambda texts: pieces.encode(texts, num_threads=1), shown)
 
 
 def restored(cutter: Cutter, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -157,35 +153,60 @@ def written_groups(ids: tuple[np.ndarray, np.ndarray], group: tuple[np.ndarray,
     return out, ends[last & (place % 2 == 1)]
 
 
-def align(texts: pa.Array, first: Cutter, second: Cutter) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """The figures of each text by name, and its links' ids of both tokenizers, with the links' texts."""
-    known = [t or "" for t in texts.to_pylist()]
-    data, offsets = text_bytes(pa.array([" " + t if t else "" for t in known], pa.large_string()))
-    cut = [(c, *c.cut(known)) for c in (first, second)]
+@dataclass
+class Aligned:
+    """Some texts' FIGURES by name, written groups and links.  ``good`` tells which texts both
+    tokenizers restore; others have no tokens.  ``pairs`` are the links' ids, text by text."""
+
+    good: np.ndarray
+    figures: dict[str, np.ndarray]
+    groups: list[bytes]
+    pairs: np.ndarray
+
+
+def align(texts: list[str], first: Cutter, second: Cutter) -> Aligned:
+    """Cut every text, with a space before it, by both tokenizers and find what overlaps."""
+    data, offsets = text_bytes(pa.array([" " + t for t in texts], pa.large_string()))
+    cut = [(c, *c.cut(texts)) for c in (first, second)]
     good = np.logical_and(*(restored(*x, data, offsets) for x in cut))
-    of_text = [np.repeat(np.arange(len(known)), counts) for _, _, counts in cut]
+    of_text = [np.repeat(np.arange(len(texts)), counts) for _, _, counts in cut]
     ids = [i[good[t]] for (_, i, _), t in zip(cut, of_text)]
     of_text = [t[good[t]] for t in of_text]
     ends = [np.cumsum(c.sizes[i]) for (c, _, _), i in zip(cut, ids)]
 
-    edges = np.union1d(*ends)
+    is_end = np.zeros((2, len(data) + 1), bool)
+    is_end[0, ends[0]] = is_end[1, ends[1]] = True
+    edges = np.flatnonzero(is_end.any(axis=0))
     bytes_of = [Ones.runs(np.append(0, np.searchsorted(edges, e) + 1)) for e in ends]
     a, b, _ = product(bytes_of[0], bytes_of[1].transposed())
 
-    common = np.intersect1d(*ends)
+    common = np.flatnonzero(is_end.all(axis=0))
     group = [np.searchsorted(common, e) for e in ends]
     group_text = of_text[0][np.searchsorted(ends[0], common)]
     # The sum over a product of group matrices, which needn't be laid out for it.
     shared = np.bincount(group[0], minlength=len(common)) * np.bincount(group[1], minlength=len(common))
-    count = lambda x, weights=None: np.bincount(x, weights, len(known)).astype(np.int64)
+    count = lambda x, weights=None: np.bincount(x, weights, len(texts)).astype(np.int64)
+    figures = [count(of_text[0]), count(of_text[1]), count(group_text), count(of_text[0][a]), count(group_text, shared)]
     written, upto = written_groups(ids, group)
-    groups = count(group_text)
-    stop = np.append(0, upto)[np.cumsum(groups)]
-    start = np.append(0, stop[:-1])
-    digests = [hashlib.sha256(written[s:e - 1]).hexdigest() if n else "" for s, e, n in zip(start, stop, groups)]
-    figures = {"n_a": count(of_text[0]), "n_b": count(of_text[1]), "n_groups": groups, "n_links": count(of_text[0][a]),
-               "n_shared": count(group_text, shared), "groups_sha256": np.array(digests, object)}
-    return figures, ids[0][a], ids[1][b], of_text[0][a]
+    upto = np.append(0, upto)[np.append(0, np.cumsum(figures[2]))].tolist()
+    written = written.tobytes()
+    return Aligned(good, dict(zip(FIGURES, figures)), [written[s:e] for s, e in zip(upto, upto[1:])], ids[0][a] << 32 | ids[1][b])
+
+
+def chunked(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different chunks of all texts, the texts as chunk numbers, and how many each text has."""
+    known: dict[str, int] = {}
+    cut = [BETWEEN_WORDS.split(t) if t else [] for t in texts]
+    numbers = np.fromiter((known.setdefault(c, len(known)) for c in chain.from_iterable(cut)), np.int64)
+    return list(known), numbers, np.array([len(c) for c in cut], np.int64)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    return _squeeze(np.zeros(0, np.uint64), numbers.astype("<u4"))[1]
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return _expand(column[0].as_py(), "<u4")
 
 
 def aligned_documents(docs: DataFrame, first_vocabulary: str, second_model: bytes) -> DataFrame:
@@ -202,28 +223,42 @@ def aligned_documents(docs: DataFrame, first_vocabulary: str, second_model: byte
         first, second = byte_level(first_vocabulary), piece_level(second_model)
         number = TaskContext.get().partitionId() << 32
         for part in slices(batches):
-            figures, a, b, text = align(part.column("text"), first, second)
-            pair = a << 32 | b
-            pairs, link = np.unique(pair, return_inverse=True)
-            held = np.unique(text * len(pairs) + link) % max(len(pairs), 1)
-            columns = [part.column("doc_id"), *(pa.array(x) for x in figures.values())]
-            documents = pa.StructArray.from_arrays(columns, ["doc_id", *figures])
+            texts, chunk, counts = chunked(part.column("text").to_pylist())
+            found = align(texts, first, second)
+            of_text = np.repeat(np.arange(len(counts)), counts)
+            good = np.bincount(of_text, ~found.good[chunk], len(counts)) == 0
+            chunk, of_text, counts = chunk[good[of_text]], of_text[good[of_text]], counts * good
+            stop = np.cumsum(counts)
+            groups = [b"".join(map(found.groups.__getitem__, chunk[s:e].tolist()))[:-1] for s, e in zip(stop - counts, stop)]
+            columns = {"doc_id": part.column("doc_id")}
+            columns |= {name: pa.array(np.bincount(of_text, x[chunk], len(counts)).astype(np.int64)) for name, x in found.figures.items()}
+            columns |= {"groups_sha256": pa.array([hashlib.sha256(g).hexdigest() if g else "" for g in groups], pa.string()), "n_chunks": pa.array(counts)}
+
+            pairs, link = np.unique(found.pairs, return_inverse=True)
+            linked = found.figures["n_links"]
+            held = np.unique(of_text * len(linked) + chunk)
+            text, held = held // max(len(linked), 1), held % max(len(linked), 1)
+            held = np.unique(np.repeat(text, linked[held]) * len(pairs) + link[_take((np.cumsum(linked) - linked)[held], linked[held])])
+            holders = np.bincount(held % max(len(pairs), 1), minlength=len(pairs)).astype(np.int32)
             whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), whole(documents), whole(pa.array(pairs)),
-                 whole(pa.array(np.bincount(held, minlength=len(pairs)).astype(np.int32))),
-                 pa.array([_squeeze(np.zeros(0, np.uint64), link.astype("<u4"))[1]], pa.binary())],
-                ["slice", "documents", "pairs", "holders", "links"])
+            row = {"slice": pa.array([number]), "documents": whole(pa.StructArray.from_arrays(list(columns.values()), list(columns))),
+                   "pairs": whole(pa.array(pairs)), "holders": whole(pa.array(holders)),
+                   "chunks": pa.array([packed(chunk)]), "linked": pa.array([packed(linked)]), "links": pa.array([packed(link)])}
+            yield pa.RecordBatch.from_arrays(list(row.values()), list(row))
             number += 1
 
     def counted(own: pa.Table, answers: pa.Table) -> pa.Table:
-        link = _expand(own["links"][0].as_py(), "<u4")
+        chunk, linked, link = (unpacked(own[name]) for name in ("chunks", "linked", "links"))
         order = np.argsort(answers["pair"].to_numpy())
         documents = own["documents"].combine_chunks().flatten()
-        text = np.repeat(np.arange(len(documents)), documents.field("n_links").to_numpy())
-        total = lambda name: np.bincount(text, answers[name].to_numpy()[order][link], len(documents)).astype(np.int64)
-        columns = dict(zip((f.name for f in documents.type), documents.flatten()))
-        columns |= {"n_best": pa.array(total("best")), "count_sum": pa.array(total("count"))}
+        text = np.repeat(np.arange(len(documents)), documents.field("n_chunks").to_numpy())
+
+        def total(name: str) -> pa.Array:
+            of_chunk = np.bincount(np.repeat(np.arange(len(linked)), linked), answers[name].to_numpy()[order][link], len(linked))
+            return pa.array(np.bincount(text, of_chunk[chunk], len(documents)).astype(np.int64))
+
+        columns = {name: documents.field(name) for name in ("doc_id", *FIGURES, "groups_sha256")}
+        columns |= {"n_best": total("best"), "count_sum": total("count")}
         return pa.table({name.split()[0]: columns[name.split()[0]] for name in ALIGNED.split(", ")})
 
     cut = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenized, SLICE), "aligned-slices")
@@ -233,4 +268,4 @@ def aligned_documents(docs: DataFrame, first_vocabulary: str, second_model: byte
     highest = counts.groupBy("first").agg(F.max("count").alias("highest"))
     known = counts.join(highest, "first").select("pair", "count", (F.col("count") == F.col("highest")).cast("int").alias("best"))
     answers = listed.select("slice", "pair").join(known, "pair")
-    return cut.select("slice", "documents", "links").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(counted, ALIGNED)
+    return cut.drop("pairs", "holders").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(counted, ALIGNED)
