@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from washboard.llm.labelled import training_sample
+from washboard.llm.labelled import fitted, training_sample
 from washboard.llm.tokens import slices, split_words
 
 WORD_BUCKETS = 1 << 15
@@ -156,7 +156,7 @@ def _batches(order: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> QualityModel:
     """Fit a model on at most about ``max_rows`` labelled documents."""
-    return fit(training_sample(docs, labels, "quality", max_rows))
+    return fitted(training_sample(docs, labels, "quality", max_rows), fit)
 
 
 def quality(text: Column, model: QualityModel) -> Column:

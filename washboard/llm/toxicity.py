@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from washboard.llm.labelled import training_sample
+from washboard.llm.labelled import fitted, training_sample
 from washboard.llm.tokens import NOT_LETTER, Words, slices, split_words
 
 PREFIXES = (4, 5, 6, 1 << 30)  # bytes of a word that are looked up; the last stands for the whole word
@@ -226,7 +226,7 @@ def _gradient(weights, steps, held, state, times) -> tuple[np.ndarray, np.ndarra
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
     """Fit a model on at most about ``max_rows`` labelled documents."""
-    return fit(training_sample(docs, labels, "toxic", max_rows))
+    return fitted(training_sample(docs, labels, "toxic", max_rows), fit)
 
 
 def toxicity(text: Column, model: ToxicityModel, span_level: float = 0.5) -> Column:
