@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from washboard.plans.load import clean_uploads
@@ -50,10 +52,34 @@ def test_rows_load_once_in_any_order(spark, inputs, arrivals):
     for run in arrivals:
         for rows in run:
             spark.createDataFrame(rows, ROWS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-        loaded = run_stream_ingest(inputs, grid_stream(spark, src, inputs.rows.schema, files_per_batch=1), out)
+        loaded = run_stream_ingest(lambda: inputs, grid_stream(spark, src, inputs.rows.schema, files_per_batch=1), out)
     audit, rows = clean_uploads(inputs)
     by_text = lambda df: sorted(map(str, df.select(*DATA_COLUMNS).collect()))
     assert by_text(loaded.sales()) == by_text(rows) and rows.count() == 4
     assert len({r["marketing_id"] for r in loaded.sales().collect()}) == 4
     assert sorted(map(tuple, loaded.audit().drop("batch_id").collect())) == sorted(map(tuple, audit.collect()))
     assert {r["file_id"]: r["status"] for r in loaded.audit().collect()} == {1: "completed", 2: "completed", 3: "failed"}
+
+
+def test_uploads_listed_after_the_start_load_too(spark, inputs):
+    src, out = tempfile.mkdtemp(prefix="grid-src-"), tempfile.mkdtemp(prefix="grid-out-")
+    listed = []
+
+    def run(rows, *file_ids):
+        """Let rows arrive, and list uploads only when the load already runs."""
+        spark.createDataFrame(rows, ROWS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        stream = grid_stream(spark, src, inputs.rows.schema)
+
+        def read_inputs():
+            listed.extend(file_ids)
+            return replace(inputs, files=inputs.files.where(F.col("file_id").isin(listed)))
+
+        return run_stream_ingest(read_inputs, stream, out)
+
+    ids = lambda loaded: {(r.brand, r.sales_units, r.marketing_id) for r in loaded.sales().collect()}
+    first = run(ROWS[4:6])
+    assert not ids(first) and [r.status for r in first.audit().collect()] == ["waiting"]
+    second = ids(run(ROWS[:4], 1))
+    assert len(second) == 3
+    third = ids(run(ROWS[6:], 2, 3))
+    assert second < third and {b for b, *_ in third} == {"Acme", "Bolt", "Crux"} and len({i for *_, i in third}) == 4

@@ -9,6 +9,7 @@ stored rows.  The write makes the new version visible in one step.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +18,32 @@ from washboard.plans import reports
 from washboard.plans.uploads import UploadInputs, materialized_pipeline
 from washboard.schema import DATA_COLUMNS, SALES_COLUMNS
 from washboard.session import stored, work_dir
+from washboard.sources.csv_files import read_csv_grid
 from washboard.sources.store import SalesTable, VersionedTable
 from washboard.sources.tables import SALES, table_path
+from washboard.sources.uploads import route_files
 
 
 def clean_uploads(inputs: UploadInputs) -> tuple[DataFrame, DataFrame]:
     """The outcome of every upload, and the typed rows (with their file_id) of
-    those that load completely.
+    those that load completely.  Each row has a ``marketing_id``, unique in one load
+    and stored with the row, so a lost executor never gives a row another id.
 
     Files that fail (missing channel or period column, a number out of range,
     an over-long text) or are rejected by type have an outcome and no rows.
     """
     p = materialized_pipeline(inputs)
-    p.__dict__["typed"] = stored(p.typed, "typed-rows")
+    p.__dict__["typed"] = stored(p.typed.withColumn("marketing_id", F.monotonically_increasing_id() + 1), "typed-rows")
     audit = stored(p.audit, "audit")
     done = audit.filter(F.col("status") == "completed").select("file_id")
-    return audit, p.conformed.join(done, "file_id", "left_semi")
+    return audit, p.loadable.join(done, "file_id", "left_semi").select("marketing_id", "file_id", "row_idx", *DATA_COLUMNS)
+
+
+def load_csv_files(inputs: UploadInputs, folder: str) -> tuple[DataFrame, DataFrame]:
+    """As ``clean_uploads``, for the CSV files below ``folder/file_id=<id>/`` of the uploads that
+    ``inputs`` lists; its own rows are not used."""
+    files = inputs.files.join(route_files(inputs.files).where("reader = 'csv'").select("file_id"), "file_id")
+    return clean_uploads(replace(inputs, files=files, rows=read_csv_grid(files.sparkSession, folder)))
 
 
 def load_uploads(inputs: UploadInputs, table: SalesTable,
@@ -46,8 +57,7 @@ def load_uploads(inputs: UploadInputs, table: SalesTable,
     when = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     audit, rows = clean_uploads(inputs)
     stamp = F.lit(when).cast("timestamp")
-    out = rows.select((F.monotonically_increasing_id() + 1).alias("marketing_id"), *DATA_COLUMNS,
-                      stamp.alias("created_at"), stamp.alias("updated_at"))
+    out = rows.select("marketing_id", *DATA_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at"))
     version = table.replace(out.select(*SALES_COLUMNS))
     table.audit.write(audit)
     return audit, version

@@ -174,14 +174,17 @@ class UploadPipeline:
         out_of_range = F.col("capacity").isNull() | F.col("sales_units").isNull() | F.col("price").isNull()
         return out.withColumn("out_of_range", out_of_range).withColumn("too_long", too_long)
 
+    @cached_property
+    def loadable(self) -> DataFrame:
+        return self.typed.filter(~F.col("out_of_range"))
+
     @cached_property
     def numbers(self) -> DataFrame:
-        return self.typed.filter(~F.col("out_of_range")).select("file_id", "row_idx", "capacity", "sales_units",
-                                                                "price")
+        return self.loadable.select("file_id", "row_idx", "capacity", "sales_units", "price")
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return self.typed.filter(~F.col("out_of_range")).select("file_id", "row_idx", *DATA_COLUMNS)
+        return self.loadable.select("file_id", "row_idx", *DATA_COLUMNS)
 
     # -- outcome ---------------------------------------------------------------
     @cached_property

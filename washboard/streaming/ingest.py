@@ -6,6 +6,9 @@ then loads every upload it touched anew, from all rows that have arrived.
 The clean rows and one outcome per upload are stored under the batch's number.
 Readers see, for each upload, the result of the newest batch that touched it.
 
+The table of uploads is read anew for every batch.  Rows of an upload that it doesn't list
+yet wait, and the first batch after the upload is listed loads them too.
+
 All three are logs of committed batch folders.  A batch that is replayed after
 a restart finds its folders committed and writes nothing, and the streaming
 checkpoint records which input files were consumed.  So every loaded row
@@ -15,6 +18,7 @@ appears exactly once, whatever the restarts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +26,11 @@ from pyspark.sql import functions as F
 from washboard.plans.load import clean_uploads
 from washboard.plans.uploads import UploadInputs
 from washboard.schema import DATA_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
-from washboard.session import work_dir
+from washboard.session import stored, work_dir
 from washboard.sources.store import COMMIT_MARKER, VersionedTable
 from washboard.sources.tables import UPLOAD_ROWS, table_path
 
+WAITING = "waiting"  # the outcome of an upload that isn't listed yet
 AUDIT_SCHEMA = "file_id bigint, file_name string, status string, records_count bigint, error string, batch_id bigint"
 
 
@@ -59,31 +64,41 @@ class StreamedSales:
         self.outcomes = AppendLog(spark, f"{root}/audit")
 
     def audit(self) -> DataFrame:
-        """One row per upload: its outcome after the newest batch that brought rows of it."""
+        """One row per upload: its outcome after the newest batch that loaded it."""
         newest = F.max_by(F.struct("*"), "batch_id").alias("newest")
         return self.outcomes.read_batches(AUDIT_SCHEMA).groupBy("file_id").agg(newest).select("newest.*")
 
     def sales(self) -> DataFrame:
         """The clean rows of all uploads that load completely, in the sales table's columns."""
+        rows = self.rows.read_batches(self.rows_schema()).join(self.audit(), ["file_id", "batch_id"], "left_semi")
+        return rows.select(*SALES_COLUMNS)
+
+    @staticmethod
+    def rows_schema() -> str:
         types = {f.name: f.dataType.simpleString() for f in SALES_SCHEMA.fields}
-        schema = ", ".join(["file_id bigint", "batch_id bigint", *[f"{c} {types[c]}" for c in SALES_COLUMNS[1:]]])
-        rows = self.rows.read_batches(schema).join(self.audit(), ["file_id", "batch_id"], "left_semi")
-        return rows.withColumn("marketing_id", F.monotonically_increasing_id() + 1).select(*SALES_COLUMNS)
+        return ", ".join(["file_id bigint", "batch_id bigint", *[f"{c} {types[c]}" for c in SALES_COLUMNS]])
 
     def load_batch(self, inputs: UploadInputs, batch: DataFrame, batch_id: int) -> None:
-        """Keep the batch's grid rows and load the uploads they belong to."""
+        """Keep the batch's grid rows and load the uploads they belong to, and those that waited to be listed."""
         self.grid.append(batch, batch_id)
-        touched = self.grid.read_batches(batch.schema, {batch_id}).select("file_id").distinct()
+        before = self.outcomes.read_batches(AUDIT_SCHEMA).where(F.col("batch_id") < batch_id)
+        newest = before.groupBy("file_id").agg(F.max_by("status", "batch_id").alias("status")).where(F.col("status") == WAITING)
+        listed = newest.join(inputs.files, "file_id", "left_semi").select("file_id")
+        touched = stored(self.grid.read_batches(batch.schema, {batch_id}).select("file_id").union(listed).distinct(), "touched-uploads")
         # An upload's earlier rows are in the batches that have an outcome of it.
-        earlier = (self.outcomes.read_batches(AUDIT_SCHEMA).where(F.col("batch_id") < batch_id)
-                   .join(touched, "file_id", "left_semi").select("batch_id").distinct().collect())
+        earlier = before.join(touched, "file_id", "left_semi").select("batch_id").distinct().collect()
         arrived = self.grid.read_batches(batch.schema, {batch_id, *[r["batch_id"] for r in earlier]})
         of_touched = lambda df: df.join(touched, "file_id", "left_semi")
         audit, rows = clean_uploads(UploadInputs(of_touched(inputs.files), of_touched(arrived), inputs.aliases, inputs.vectors))
         number, stamp = F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp()
-        self.rows.append(rows.select("file_id", number, *DATA_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at")),
-                         batch_id)
-        self.outcomes.append(audit.select("*", number), batch_id)
+        # Ids go on from the largest that an earlier batch has stored.
+        known = self.rows.read_batches(self.rows_schema()).where(F.col("batch_id") < batch_id)
+        last = known.agg(F.max("marketing_id")).first()[0] or 0
+        self.rows.append(rows.select("file_id", number, (F.col("marketing_id") + last).alias("marketing_id"), *DATA_COLUMNS,
+                                     stamp.alias("created_at"), stamp.alias("updated_at")), batch_id)
+        none = F.lit(None).cast("string")
+        waiting = touched.join(inputs.files, "file_id", "left_anti").select("file_id", none, F.lit(WAITING), F.lit(0).cast("long"), none)
+        self.outcomes.append(audit.union(waiting).select("*", number), batch_id)
 
 
 def grid_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1000) -> DataFrame:
@@ -97,12 +112,15 @@ def grid_stream(spark: SparkSession, source: str, schema, files_per_batch: int =
     return reader.parquet(source)
 
 
-def run_stream_ingest(inputs: UploadInputs, stream: DataFrame, out_root: str,
+def run_stream_ingest(read_inputs: Callable[[], UploadInputs], stream: DataFrame, out_root: str,
                       available_now: bool = True) -> StreamedSales:
-    """Start (or resume) the streaming load of ``stream`` (grid rows) into the tables under ``out_root``."""
+    """Start (or resume) the streaming load of ``stream`` (grid rows) into the tables under ``out_root``.
+
+    ``read_inputs`` is called for every batch, so that it sees uploads listed since the last one.
+    """
     loaded = StreamedSales(stream.sparkSession, out_root)
     writer = (stream.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
-              .foreachBatch(lambda batch, batch_id: loaded.load_batch(inputs, batch, batch_id)))
+              .foreachBatch(lambda batch, batch_id: loaded.load_batch(read_inputs(), batch, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -113,6 +131,6 @@ def run_stream_ingest(inputs: UploadInputs, stream: DataFrame, out_root: str,
 def stream_ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the upload grid rows into a sales table and return the table
     after every available file has been processed."""
-    inputs = UploadInputs.read(spark, tables_dir)
-    stream = grid_stream(spark, table_path(tables_dir, UPLOAD_ROWS), inputs.rows.schema)
-    return run_stream_ingest(inputs, stream, work_dir(spark, "stream-ingest")).sales()
+    read_inputs = lambda: UploadInputs.read(spark, tables_dir)
+    stream = grid_stream(spark, table_path(tables_dir, UPLOAD_ROWS), read_inputs().rows.schema)
+    return run_stream_ingest(read_inputs, stream, work_dir(spark, "stream-ingest")).sales()
