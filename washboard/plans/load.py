@@ -14,6 +14,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from washboard.operators.overlap import compare_months, repeated_uploads
+from washboard.operators.spelling import NAME_COLUMNS, unify_spellings
 from washboard.plans import reports
 from washboard.plans.uploads import UploadInputs, materialized_pipeline
 from washboard.schema import DATA_COLUMNS, SALES_COLUMNS
@@ -81,6 +83,25 @@ def open_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SalesTable(spark, table_path(tables_dir, SALES)).open()
 
 
+def compare_load_with_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What loading all uploads would change in each month of the sales table, without changing it."""
+    _, rows = clean_uploads(UploadInputs.read(spark, tables_dir))
+    return compare_months(SalesTable(spark, table_path(tables_dir, SALES)).open(), rows)
+
+
+def find_repeated_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that repeat rows of earlier ones, each with the earlier upload that it repeats most."""
+    inputs = UploadInputs.read(spark, tables_dir)
+    return repeated_uploads(clean_uploads(inputs)[1], inputs.files)
+
+
+def unify_name_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sales table with one spelling per channel, brand, state and city, and return these names."""
+    table = SalesTable(spark, work_dir(spark, "unified-sales"))
+    table.replace(unify_spellings(SalesTable(spark, table_path(tables_dir, SALES)).open()))
+    return table.read_rows().select("marketing_id", *NAME_COLUMNS)
+
+
 # The reports a dashboard refresh publishes, each built from the same read.
 PUBLISHED_REPORTS = {
     "branch_market_share": reports.branch_market_share_from,
@@ -96,12 +117,16 @@ PUBLISHED_REPORTS = {
 }
 
 
+REPORT_COLUMNS = ["state", "city", "brand", "item", "loading", "capacity", "price", "sales_units", "year", "month"]
+
+
 def publish_reports(sales: DataFrame, out_root: str) -> list[tuple[str, int]]:
     """Write every standard report as its own versioned table under
-    ``out_root``, all computed from the one ``sales`` DataFrame (whose file
-    listing is fixed when it was read).  Row counts are gathered while
-    writing, with no second pass."""
+    ``out_root``.  The columns that reports use are read from ``sales`` once
+    and stored, so all reports see the same rows whatever happens to the table.
+    Row counts are gathered while writing, with no second pass."""
     spark = sales.sparkSession
+    sales = stored(sales.select(*REPORT_COLUMNS), "published-sales")
     counts = []
     for name, build in PUBLISHED_REPORTS.items():
         obs = Observation(name)
