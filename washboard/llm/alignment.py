@@ -14,7 +14,7 @@ and the summed counts are joined back to these lists.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -33,6 +33,9 @@ from washboard.llm.storage import stored
 from washboard.llm.tokens import slices, text_bytes
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+# How a byte-level vocabulary of this kind cuts a text before it merges bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SLICE_BYTES = 6 << 20
 BATCH = 10_000  # chunks that go to a tokenizer at once
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_shared"]
 DOCUMENT = f"struct<doc_id:bigint,{','.join(f'{name}:bigint' for name in FIGURES)},groups_sha256:string,n_chunks:bigint>"
@@ -101,17 +104,22 @@ def byte_values() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def byte_level(vocabulary: str) -> Cutter:
-    """A byte-level BPE tokenizer from the text of its JSON file; a space goes before every text."""
-    from tokenizers import Tokenizer
+    """A byte-level BPE tokenizer from the text of its JSON file; a space goes before every text.
+
+    Ids follow the order of the merges, so they serve as ranks.  Special tokens are left out:
+    in a text their names are plain text.
+    """
+    from tiktoken import Encoding
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
     values = byte_values()
-    tokens = {i: t for t, i in tokenizer.get_vocab().items()}
-    shown = [bytes(values.get(c, 0) for c in tokens.get(i, "")) for i in range(max(tokens) + 1)]
-    encode = lambda texts: tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-    return Cutter(lambda texts: [e.ids for e in encode(texts)], shown)
+    tokens = json.loads(vocabulary)
+    special = {t["content"] for t in tokens["added_tokens"]}
+    ranks = {bytes(values[c] for c in token): i for token, i in tokens["model"]["vocab"].items() if token not in special}
+    encode = Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    shown = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        shown[i] = token
+    return Cutter(lambda texts: [encode(" " + t) for t in texts], shown)
 
 
 @lru_cache(maxsize=2)
@@ -195,10 +203,15 @@ def align(texts: list[str], first: Cutter, second: Cutter) -> Aligned:
 
 def chunked(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The different chunks of all texts, the texts as chunk numbers, and how many each text has."""
-    known: dict[str, int] = {}
     cut = [BETWEEN_WORDS.split(t) if t else [] for t in texts]
-    numbers = np.fromiter((known.setdefault(c, len(known)) for c in chain.from_iterable(cut)), np.int64)
-    return list(known), numbers, np.array([len(c) for c in cut], np.int64)
+    chunks = pa.array(chain.from_iterable(cut), pa.large_string()).dictionary_encode()
+    return chunks.dictionary.to_pylist(), chunks.indices.to_numpy().astype(np.int64), np.array([len(c) for c in cut], np.int64)
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers in order; sorting beats the hash table that NumPy takes for this."""
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])[:len(numbers)]]
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -222,7 +235,7 @@ def aligned_documents(docs: DataFrame, first_vocabulary: str, second_model: byte
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_level(first_vocabulary), piece_level(second_model)
         number = TaskContext.get().partitionId() << 32
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=SLICE_BYTES):
             texts, chunk, counts = chunked(part.column("text").to_pylist())
             found = align(texts, first, second)
             of_text = np.repeat(np.arange(len(counts)), counts)
@@ -236,9 +249,9 @@ def aligned_documents(docs: DataFrame, first_vocabulary: str, second_model: byte
 
             pairs, link = np.unique(found.pairs, return_inverse=True)
             linked = found.figures["n_links"]
-            held = np.unique(of_text * len(linked) + chunk)
+            held = distinct(of_text * len(linked) + chunk)
             text, held = held // max(len(linked), 1), held % max(len(linked), 1)
-            held = np.unique(np.repeat(text, linked[held]) * len(pairs) + link[_take((np.cumsum(linked) - linked)[held], linked[held])])
+            held = distinct(np.repeat(text, linked[held]) * len(pairs) + link[_take((np.cumsum(linked) - linked)[held], linked[held])])
             holders = np.bincount(held % max(len(pairs), 1), minlength=len(pairs)).astype(np.int32)
             whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
             row = {"slice": pa.array([number]), "documents": whole(pa.StructArray.from_arrays(list(columns.values()), list(columns))),
