@@ -24,6 +24,7 @@ from washboard.sources.csv_files import read_csv_grid
 from washboard.sources.store import SalesTable, VersionedTable
 from washboard.sources.tables import SALES, table_path
 from washboard.sources.uploads import route_files
+from washboard.sources.workbooks import read_workbooks
 
 
 def clean_uploads(inputs: UploadInputs) -> tuple[DataFrame, DataFrame]:
@@ -48,6 +49,14 @@ def load_csv_files(inputs: UploadInputs, folder: str) -> tuple[DataFrame, DataFr
     return clean_uploads(replace(inputs, files=files, rows=read_csv_grid(files.sparkSession, folder)))
 
 
+def load_workbooks(inputs: UploadInputs, folder: str) -> tuple[DataFrame, DataFrame]:
+    """As ``load_csv_files``, for workbooks; their sheets too are taken from the files alone."""
+    books = route_files(inputs.files).where("reader = 'workbook'").select("file_id")
+    names, rows = read_workbooks(inputs.files.sparkSession, folder)
+    files = inputs.files.drop("sheet_names").join(books, "file_id").join(names, "file_id", "left")
+    return clean_uploads(replace(inputs, files=files, rows=rows))
+
+
 def load_uploads(inputs: UploadInputs, table: SalesTable,
                  load_time: dt.datetime | None = None) -> tuple[DataFrame, str]:
     """Replace ``table`` with the rows of every completely loadable upload.
