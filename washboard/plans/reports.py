@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washboard.functions.common import category_code, or_unknown
-from washboard.operators import capacity, dimensions, kpis, pricing, shares, standings
+from washboard.operators import capacity, dimensions, forecast, kpis, pricing, shares, standings
 from washboard.operators.periods import in_window, period_bounds_frame, report_window, table_bounds
 from washboard.sources.tables import SALES, read_table
 
@@ -356,3 +356,8 @@ def enrich_sales_rows_from(sales: DataFrame) -> DataFrame:
 def enrich_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derived per-row fields: period key, class, line value, labels, category."""
     return enrich_sales_rows_from(_sales(spark, tables_dir))
+
+
+def forecast_brand_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's monthly units in each state, forecast three months ahead and checked on the last three."""
+    return forecast.brand_forecasts(_sales(spark, tables_dir))
