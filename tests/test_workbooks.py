@@ -7,6 +7,7 @@ import zipfile
 
 import pytest
 
+from washboard.sources.csv_files import read_csv_grid
 from washboard.sources.sheets import is_date_format, number_cell, packed_number, shared_texts
 from washboard.sources.workbooks import read_workbooks
 
@@ -43,6 +44,11 @@ def test_master_sheet_is_read_and_damaged_files_have_no_rows(spark, tmp_path):
     assert rows[2] == [("2025-06-01", "date"), ("1.5", "number"), ("made", "text"), ("#N/A", "text"), empty]
 
 
+def test_a_folder_without_files_has_no_rows(spark, tmp_path):
+    names, grid = read_workbooks(spark, str(tmp_path))
+    assert names.count() == grid.count() == read_csv_grid(spark, str(tmp_path)).count() == 0
+
+
 @pytest.mark.parametrize("value,is_date,from_1904,expected", [
     (24990.50, False, False, ("24990.5", "number")), (7.0, False, False, ("7", "number")), (-0.0, False, False, ("0", "number")),
     (1e21, False, False, ("1" + "0" * 21, "number")), (100.0, False, False, ("100", "number")), (1e-7, False, False, ("0.0000001", "number")),

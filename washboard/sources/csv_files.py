@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "﻿"
 
 
+def upload_id(path: Column) -> Column:
+    """The upload that a file below ``file_id=<id>/`` belongs to."""
+    return F.regexp_extract(path, "/file_id=([0-9]+)/[^/]*$", 1).cast("bigint")
+
+
 def split_record(record: Column) -> Column:
     """The fields of a CSV record, with doubled quotes inside quotes as one; a blank record has none.
 
@@ -42,7 +47,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``quotes`` counts a block's quotes up to the line's end.
     """
     lines = spark.read.option("lineSep", "\n").text(folder).select(
-        F.col("file_id").cast("bigint").alias("file_id"), F.col("_metadata.file_path").alias("path"),
+        upload_id(F.col("_metadata.file_path")).alias("file_id"), F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), "value")
     up_to = Window.partitionBy("path", "block").orderBy("line")
     return lines.withColumn("quotes", F.sum(F.length(F.regexp_replace("value", '[^"]+', ""))).over(up_to))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from washboard.session import stored
+from washboard.sources.csv_files import upload_id
 from washboard.sources.sheets import Cell, open_workbook
 from washboard.sources.uploads import CELL_TYPE, chosen_sheet
 
@@ -70,7 +71,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     A workbook that can't be opened has null names and no rows; one whose sheet breaks off
     has no rows.  Files above 2 GB can't be read.
     """
-    books = spark.read.format("binaryFile").load(folder).select(F.col("file_id").cast("bigint").alias("file_id"), "content")
+    books = spark.read.format("binaryFile").load(folder).select(upload_id(F.col("path")).alias("file_id"), "content")
     names = stored(books.select("file_id", sheet_names("content").alias("sheet_names")), "sheet-names")
     opened = books.withColumn("sheet", chosen_sheet(sheet_names("content"))).where("sheet is not null")
     grid = stored(opened.select("file_id", "content", "sheet").mapInArrow(
