@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from washboard.operators.browse import BROWSE_COLUMNS, parse_numeric_text, read_period, request_predicate, view_order_keys
+from washboard.operators import saved_views
 from washboard.operators.ordering import with_positions
 from washboard.plans import explore
 from washboard.schema import SEARCH_COLUMNS, TEXT_FILTER_COLUMNS
@@ -230,6 +231,41 @@ def test_saved_views_sort_by_every_column(spark, tiny, sort_order):
         assert [key(rows[i], column) for i in got[column]] == [key(rows[i], column) for i in want], column
 
 
+def test_pages_of_many_views_match_plain_sorting(spark, tiny, tmp_path, monkeypatch):
+    # Made-up views: every order and direction, shared conditions, several passes, small batches.
+    d, sales, _ = tiny
+    filters = [[], [{"column": "price", "condition": ">0,!=1"}, {"column": "city", "condition": "_a%e"}]]
+    asked = [(c, way, f) for c in [*BROWSE_COLUMNS, None, "colour"] for way in ("asc", "desc") for f in filters]
+    views = [(i, ("", "a e")[i % 3 == 0], f, c, way, 1 + i % 3, 7) for i, (c, way, f) in enumerate(asked)]
+    schema = ("view_id long, search string, filters array<struct<column: string, condition: string>>, sort_by string, "
+              "sort_order string, page int, page_size int")
+    spark.createDataFrame(views, schema).write.parquet(str(tmp_path / "saved_views.parquet"))
+    spark.read.parquet(f"{d}/market_sales.parquet").write.parquet(str(tmp_path / "market_sales.parquet"))
+    monkeypatch.setattr(saved_views, "MAX_VIEWS_PER_PASS", 40)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "60")
+    try:
+        got = {(r["view_id"], r["position"]): r["marketing_id"] for r in explore.saved_view_pages(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set(batch, before)
+
+    def key(row: dict, column: str):
+        value = row["price"] * row["sales_units"] if column == "sales_value" and None not in (row["price"], row["sales_units"]) \
+            else (row["year"], row["month"]) if column == "period" else row.get(column)
+        return (value is None, 0 if value is None else value.encode() if isinstance(value, str) else value)
+
+    want = {}
+    for view_id, search, conditions, column, way, page, size in views:
+        rows = sorted((r for r in sales if row_matches(r, search, conditions)), key=lambda r: r["marketing_id"])
+        if column in BROWSE_COLUMNS:
+            rows.sort(key=lambda r: key(r, column), reverse=way == "desc")
+        else:
+            rows.sort(key=lambda r: (-r["year"], -r["month"], r["sp_cell"].encode()))
+        want |= {(view_id, i + 1): r["marketing_id"] for i, r in enumerate(rows) if (page - 1) * size <= i < page * size}
+    assert got == want and len(want) > len(views)
+
+
 def test_positions_cover_skewed_groups(spark):
     rows = [(0 if i % 3 else i % 7, i % 5, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, k int, id int")
