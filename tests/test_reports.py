@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_same, duck
-from washboard.operators import capacity, dimensions, kpis, pricing, shares, standings
+from washboard.operators import capacity, dimensions, kpis, market, pricing, shares, standings
 from washboard.plans import explore, reports
 
 CASES = {
@@ -33,6 +33,9 @@ CASES = {
     "mop_monthly_trend": (reports.mop_monthly_trend, pricing.MOP_MONTHLY_TREND_SQL),
     "sales_kpis": (reports.sales_kpis, kpis.SALES_KPIS_SQL),
     "monthly_sales_kpis": (reports.monthly_sales_kpis, kpis.MONTHLY_SALES_KPIS_SQL),
+    "channel_price_index": (reports.channel_price_index, market.CHANNEL_PRICE_INDEX_SQL),
+    "explain_revenue_change": (reports.explain_revenue_change, market.EXPLAIN_REVENUE_CHANGE_SQL),
+    "find_rival_models": (reports.find_rival_models, market.FIND_RIVAL_MODELS_SQL),
     "report_dimension_values": (reports.report_dimension_values, dimensions.REPORT_DIMENSION_VALUES_SQL),
     "report_state_city_pairs": (reports.report_state_city_pairs, dimensions.REPORT_STATE_CITY_PAIRS_SQL),
     "report_available_periods": (reports.report_available_periods, dimensions.REPORT_AVAILABLE_PERIODS_SQL),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washboard.functions.common import category_code, or_unknown
-from washboard.operators import capacity, dimensions, forecast, kpis, pricing, shares, standings
+from washboard.operators import capacity, dimensions, forecast, kpis, market, pricing, shares, standings
 from washboard.operators.periods import in_window, period_bounds_frame, report_window, table_bounds
 from washboard.sources.tables import SALES, read_table
 
@@ -361,3 +361,22 @@ def enrich_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_brand_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each brand's monthly units in each state, forecast three months ahead and checked on the last three."""
     return forecast.brand_forecasts(_sales(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Market comparisons
+# --------------------------------------------------------------------------
+
+def channel_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each channel sells each brand above or below the market price of the same models."""
+    return market.channel_price_index(_sales(spark, tables_dir))
+
+
+def explain_revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's revenue change in each state by price, volume, mix, new and dropped models."""
+    return market.revenue_change(_sales(spark, tables_dir))
+
+
+def find_rival_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model with the model of another brand that sells nearest to its price."""
+    return market.rival_models(_sales(spark, tables_dir))
