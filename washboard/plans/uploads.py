@@ -13,9 +13,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from washboard.functions.common import is_blank, strip_ws
+from washboard.functions.matching import is_number_text
 from washboard.operators import cleaning, headers
 from washboard.operators.ordering import with_positions
 from washboard.session import stored
@@ -186,6 +188,20 @@ class UploadPipeline:
     def conformed(self) -> DataFrame:
         return self.loadable.select("file_id", "row_idx", *DATA_COLUMNS)
 
+    @cached_property
+    def lost_values(self) -> DataFrame:
+        """Texts of kept rows that the load turns into 0 or a missing date, with their rows."""
+        def cell(field: str, unreadable: Column) -> Column:
+            text = F.col(f"f_{field}.text")
+            return F.struct(F.lit(field).alias("field"), text.alias("text"), (~is_blank(text) & unreadable).alias("lost"))
+
+        cells = [cell(f, ~is_number_text(f"f_{f}.text")) for f in ("capacity", "sales_units", "price")]
+        launch = F.col("f_first_activity")
+        cells.append(cell("first_activity", cleaning.launch_date(launch).isNull() & (strip_ws(launch["text"]) != "0")))
+        found = self.kept.select("file_id", "row_idx", F.explode(F.array(*cells)).alias("cell"))
+        return (found.where("cell.lost").groupBy("file_id", "cell.field", "cell.text")
+                .agg(F.count(F.lit(1)).alias("lost_rows"), F.min("row_idx").cast("long").alias("first_row_idx")))
+
     # -- outcome ---------------------------------------------------------------
     @cached_property
     def audit(self) -> DataFrame:
@@ -378,6 +394,11 @@ def quarantine_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rows_pipeline(spark, tables_dir).quarantined
 
 
+def list_lost_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload texts such as '7 kg' that the load turns into 0 or nothing, with the rows that hold them."""
+    return _rows_pipeline(spark, tables_dir).lost_values
+
+
 def upload_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of loading each uploaded file."""
     return _rows_pipeline(spark, tables_dir).audit
