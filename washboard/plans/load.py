@@ -14,6 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from washboard.operators.completion import ATTRIBUTES, complete_attributes
 from washboard.operators.overlap import compare_months, repeated_uploads
 from washboard.operators.spelling import NAME_COLUMNS, unify_spellings
 from washboard.plans import reports
@@ -111,6 +112,13 @@ def unify_name_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read_rows().select("marketing_id", *NAME_COLUMNS)
 
 
+def fill_missing_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sales table with missing attributes completed from other rows, and return these attributes."""
+    table = SalesTable(spark, work_dir(spark, "completed-sales"))
+    table.replace(complete_attributes(SalesTable(spark, table_path(tables_dir, SALES)).open()))
+    return table.read_rows().select("marketing_id", *ATTRIBUTES)
+
+
 # The reports a dashboard refresh publishes, each built from the same read.
 PUBLISHED_REPORTS = {
     "branch_market_share": reports.branch_market_share_from,
