@@ -266,6 +266,37 @@ def test_pages_of_many_views_match_plain_sorting(spark, tiny, tmp_path, monkeypa
     assert got == want and len(want) > len(views)
 
 
+VIEW_SCHEMA = ("view_id long, search string, filters array<struct<column: string, condition: string>>, sort_by string, "
+               "sort_order string, page int, page_size int")
+
+
+def save_views(spark, d, folder, views: list[tuple]) -> str:
+    """A folder of the sales rows of ``d`` with the given views."""
+    spark.createDataFrame(views, VIEW_SCHEMA).write.parquet(str(folder / "saved_views.parquet"))
+    spark.read.parquet(f"{d}/market_sales.parquet").write.parquet(str(folder / "market_sales.parquet"))
+    return str(folder)
+
+
+def many_views() -> list[tuple]:
+    """Made-up views that all differ, more than 2,000."""
+    return [(i, None, [{"column": "price", "condition": f">={i * 20}"}], None, None, 1, 10) for i in range(2100)]
+
+
+def test_totals_of_many_views_pass_on_no_single_rows(spark, tiny, tmp_path):
+    d, sales, _ = tiny
+    folder = save_views(spark, d, tmp_path, many_views())
+    totals = explore.saved_view_kpis(spark, folder)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "explode(_requests" not in plan
+    got = {r["view_id"]: tuple(r)[1:] for r in totals.collect()}
+    for i in range(0, 2100, 50):
+        rows = [r for r in sales if r["price"] is not None and r["price"] >= i * 20]
+        units = sum(r["sales_units"] or 0 for r in rows)
+        revenue = sum(r["price"] * (r["sales_units"] or 0) for r in rows)
+        brands = len({r["brand"] for r in rows} - {None})
+        assert got[i] == (units, revenue, float(revenue) / units if units > 0 else 0.0, brands), i
+
+
 def test_positions_cover_skewed_groups(spark):
     rows = [(0 if i % 3 else i % 7, i % 5, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, k int, id int")
