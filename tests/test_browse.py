@@ -282,6 +282,14 @@ def many_views() -> list[tuple]:
     return [(i, None, [{"column": "price", "condition": f">={i * 20}"}], None, None, 1, 10) for i in range(2100)]
 
 
+def test_counts_of_many_views_read_the_sales_once(spark, tiny, tmp_path):
+    d, sales, _ = tiny
+    counts = explore.saved_view_match_counts(spark, save_views(spark, d, tmp_path, many_views()))
+    assert counts._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    prices = [r["price"] for r in sales if r["price"] is not None]
+    assert {tuple(r) for r in counts.collect()} == {(i, sum(p >= i * 20 for p in prices)) for i in range(2100)}
+
+
 def test_totals_of_many_views_pass_on_no_single_rows(spark, tiny, tmp_path):
     d, sales, _ = tiny
     folder = save_views(spark, d, tmp_path, many_views())
