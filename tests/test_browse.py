@@ -305,6 +305,19 @@ def test_totals_of_many_views_pass_on_no_single_rows(spark, tiny, tmp_path):
         assert got[i] == (units, revenue, float(revenue) / units if units > 0 else 0.0, brands), i
 
 
+def test_pages_deep_inside_a_view_read_only_rows_around_them(spark, tiny):
+    d, sales, _ = tiny
+    views = spark.createDataFrame([(1, None, [], "price", "desc", 15, 10)], VIEW_SCHEMA)
+    requests = saved_views.view_requests(views, pages=True)
+    found = saved_views.page_rows(spark.read.parquet(f"{d}/market_sales.parquet"), requests, ["marketing_id"]).collect()
+    order = sorted(sales, key=lambda r: r["marketing_id"])
+    order.sort(key=lambda r: (r["price"] is None, r["price"] or 0), reverse=True)
+    ids = [r["marketing_id"] for r in order]
+    before = found[0]["before"]
+    assert before > 100 and len(found) < 50
+    assert {r["marketing_id"] for r in found} == set(ids[before:before + len(found)]) >= set(ids[140:150])
+
+
 def test_positions_cover_skewed_groups(spark):
     rows = [(0 if i % 3 else i % 7, i % 5, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, k int, id int")
