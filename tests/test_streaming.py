@@ -44,3 +44,21 @@ def test_restart_counts_each_file_once(spark, small_dir):
     second = totals.kpis_from_brand_totals(table.read()).first()
     assert second["total_sales_units"] == 2 * first["total_sales_units"]
     assert second["total_brands"] == first["total_brands"]
+
+
+def in_small_files(spark, small_dir, folder) -> str:
+    """A copy of the sales rows in 12 files."""
+    spark.read.parquet(f"{small_dir}/market_sales.parquet").repartition(12).write.parquet(str(folder / "market_sales.parquet"))
+    return str(folder)
+
+
+def batches_run(work: str) -> int:
+    return len([name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()])
+
+
+def test_small_files_share_a_batch_of_state_totals(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals, "work_dir", lambda *_: str(tmp_path / "work"))
+    got = totals.stream_state_brand_units(spark, in_small_files(spark, small_dir, tmp_path)).collect()
+    assert batches_run(tmp_path / "work") == 1
+    units = spark.read.parquet(f"{small_dir}/market_sales.parquet").agg({"sales_units": "sum"}).first()[0]
+    assert sum(r["units"] for r in got) == units

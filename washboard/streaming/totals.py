@@ -23,11 +23,15 @@ from washboard.sources.store import VersionedTable
 from washboard.sources.tables import SALES, table_path
 
 
-def sales_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The sales rows of ``source`` as a file stream, a few files per batch.
+# Files read in one batch.  Each batch costs seconds whatever it holds, so small files share one.
+BATCH_BYTES = 256 * 2 ** 20
+
+
+def sales_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The sales rows of ``source`` as a file stream, files of about ``batch_bytes`` per batch.
     ``source`` is a folder of Parquet files, or a single Parquet file (then
     its folder is watched for files of that name)."""
-    reader = spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SALES_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
