@@ -7,6 +7,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from conftest import data_root
 from washboard.plans import reports
 from washboard.streaming import totals
@@ -62,3 +64,12 @@ def test_small_files_share_a_batch_of_state_totals(spark, small_dir, tmp_path, m
     assert batches_run(tmp_path / "work") == 1
     units = spark.read.parquet(f"{small_dir}/market_sales.parquet").agg({"sales_units": "sum"}).first()[0]
     assert sum(r["units"] for r in got) == units
+
+
+@pytest.mark.parametrize("batch_bytes, batches", [(1, 12), (totals.BATCH_BYTES, 1)])
+def test_headline_totals_are_the_same_in_any_number_of_batches(spark, small_dir, tmp_path, batch_bytes, batches):
+    source = in_small_files(spark, small_dir, tmp_path) + "/market_sales.parquet"
+    state = totals.brand_totals_state(totals.sales_stream(spark, source, batch_bytes))
+    table = totals.run_to_snapshot(state, str(tmp_path / "snapshot"), str(tmp_path / "checkpoint"))
+    assert batches_run(tmp_path) == batches
+    assert totals.kpis_from_brand_totals(table.read()).first() == reports.sales_kpis(spark, small_dir).first()
