@@ -66,3 +66,8 @@ def test_names_get_their_most_common_spelling(spark):
     assert [found[i].brand for i in range(len(names))] == ["AQUA"] * 4 + ["Sørvik", "Sorvik", "Sørvik", "New York", "New York", None, "", "", "B", "B"]
     assert all(len({r[c] for c in NAME_COLUMNS}) == 1 and r.item == "x y  z" for r in found.values())
     assert sorted(once.collect()) == sorted(unify_spellings(once).collect())
+
+
+def test_common_names_are_not_gathered_to_look_up_spellings(spark, small_dir):
+    plan = unify_spellings(spark.read.parquet(f"{small_dir}/market_sales.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == len(NAME_COLUMNS) and "SortMergeJoin" not in plan

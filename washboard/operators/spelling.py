@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from washboard.functions.common import WS_CLASS, strip_ws
+from washboard.session import stored
 
 NAME_COLUMNS = ["sp_cell", "brand", "state", "city"]
 
@@ -30,10 +31,14 @@ def standard_spellings(sales: DataFrame, columns: list[str] = NAME_COLUMNS) -> D
 
 
 def unify_spellings(sales: DataFrame, columns: list[str] = NAME_COLUMNS) -> DataFrame:
-    """``sales`` with every name in its standard spelling and all other columns unchanged."""
-    known = standard_spellings(sales, columns)
+    """``sales`` with every name in its standard spelling and all other columns unchanged.
+
+    Only texts that change are looked up.  They are stored first, so that Spark knows their size
+    and needn't gather the sales rows of a common name in one task to join a short list.
+    """
+    known = stored(standard_spellings(sales, columns).where("text != standard"), "standard-spellings")
     out = sales
     for c in columns:
         own = known.where(F.col("column") == c).select(F.col("text").alias(c), F.col("standard").alias(f"standard {c}"))
         out = out.join(own, c, "left")
-    return out.select(*(F.col(f"standard {c}").alias(c) if c in columns else c for c in sales.columns))
+    return out.select(*(F.coalesce(f"standard {c}", c).alias(c) if c in columns else c for c in sales.columns))
