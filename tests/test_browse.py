@@ -3,10 +3,13 @@ evaluation of the same rules on small generated tables."""
 
 from __future__ import annotations
 
+import gc
 import io
 import os
 import re
+import weakref
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -318,6 +321,20 @@ def test_pages_deep_inside_a_view_read_only_rows_around_them(spark, tiny):
     assert {r["marketing_id"] for r in found} == set(ids[before:before + len(found)]) >= set(ids[140:150])
 
 
+def test_a_block_is_freed_when_its_index_is_done():
+    block = pa.record_batch({"number price": pa.array([1.0, None, 3.0]), "text brand": pa.array(["a", "b", None])})
+    index = saved_views.BlockIndex(block)
+    wanted = frozenset([saved_views.Condition("price", ">", 0.0), saved_views.Condition("brand", contains="a")])
+    assert index.rows(wanted).tolist() == [0]
+    gone = weakref.ref(index)
+    gc.disable()
+    try:
+        del index
+        assert gone() is None
+    finally:
+        gc.enable()
+
+
 def test_positions_cover_skewed_groups(spark):
     rows = [(0 if i % 3 else i % 7, i % 5, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, k int, id int")
