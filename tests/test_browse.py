@@ -321,6 +321,23 @@ def test_pages_deep_inside_a_view_read_only_rows_around_them(spark, tiny):
     assert {r["marketing_id"] for r in found} == set(ids[before:before + len(found)]) >= set(ids[140:150])
 
 
+def test_ranking_pages_does_not_search_the_sales_again(spark, tiny, monkeypatch):
+    searched, found, search = spark.sparkContext.accumulator(0), [], saved_views.page_rows
+
+    def counted(batches):
+        for batch in batches:
+            searched.add(batch.num_rows)
+            yield batch
+
+    def counted_search(*given):
+        found.append(search(*given))
+        return found[0].mapInArrow(counted, found[0].schema)
+
+    monkeypatch.setattr(saved_views, "page_rows", counted_search)
+    assert explore.saved_view_pages(spark, tiny[0]).count() > 0
+    assert searched.value == found[0].count()
+
+
 def test_a_block_is_freed_when_its_index_is_done():
     block = pa.record_batch({"number price": pa.array([1.0, None, 3.0]), "text brand": pa.array(["a", "b", None])})
     index = saved_views.BlockIndex(block)
