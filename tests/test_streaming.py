@@ -66,6 +66,19 @@ def test_small_files_share_a_batch_of_state_totals(spark, small_dir, tmp_path, m
     assert sum(r["units"] for r in got) == units
 
 
+def test_running_state_has_few_parts(spark, small_dir, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        state = totals.brand_totals_state(totals.sales_stream(spark, f"{small_dir}/market_sales.parquet"))
+        totals.run_to_snapshot(state, str(tmp_path / "snapshot"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    assert len([name for name in os.listdir(tmp_path / "checkpoint/state/0") if name.isdigit()]) == 16
+
+
 @pytest.mark.parametrize("batch_bytes, batches", [(1, 12), (totals.BATCH_BYTES, 1)])
 def test_headline_totals_are_the_same_in_any_number_of_batches(spark, small_dir, tmp_path, batch_bytes, batches):
     source = in_small_files(spark, small_dir, tmp_path) + "/market_sales.parquet"

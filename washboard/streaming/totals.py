@@ -25,6 +25,9 @@ from washboard.sources.tables import SALES, table_path
 
 # Files read in one batch.  Each batch costs seconds whatever it holds, so small files share one.
 BATCH_BYTES = 256 * 2 ** 20
+# Parts of the running state.  In every batch each part's task reports on all parts, so what
+# reaches the driver grows with their number squared; the state itself is small.
+STATE_PARTS = 16
 
 
 def sales_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -53,7 +56,13 @@ def run_to_snapshot(state: DataFrame, out_root: str, checkpoint: str, available_
     writer = (state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    # The query keeps the settings that it starts with.
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(parts), STATE_PARTS)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
     if available_now:
         query.awaitTermination()
     return table
