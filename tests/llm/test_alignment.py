@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -73,6 +74,23 @@ def test_alignment(spark, files, monkeypatch):
     assert sum(w[1] == 0 for w in want) >= 3 and alignment.aligned_documents(empty(spark), *files).count() == 0
 
 
+def test_memory_of_many_chunks(files, monkeypatch):
+    monkeypatch.setattr(alignment, "BATCH", 2000)
+    cutters = alignment.byte_level(files[0]), alignment.piece_level(files[1])
+
+    def peak(count):
+        texts = [f"made-up{i}word" for i in range(count)]
+        tracemalloc.start()
+        found = alignment.align_batches(texts, *cutters)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found.good.all() and len(found.groups) == len(found.figures["n_a"]) == count
+        return most
+
+    peak(10)
+    assert peak(16_000) < 4 * peak(2000)
+
+
 def test_product_by_rows():
     rng = np.random.default_rng(1)
     left, right = rng.random((7, 5)) < 0.4, rng.random((5, 6)) < 0.4

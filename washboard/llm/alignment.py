@@ -36,7 +36,8 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # How a byte-level vocabulary of this kind cuts a text before it merges bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 6 << 20
-BATCH = 10_000  # chunks that go to a tokenizer at once
+BATCH = 20_000  # chunks that are cut and aligned at once
+TEXTS_AT_ONCE = 200  # texts that are split into chunks at once
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_shared"]
 DOCUMENT = f"struct<doc_id:bigint,{','.join(f'{name}:bigint' for name in FIGURES)},groups_sha256:string,n_chunks:bigint>"
 SLICE = f"slice bigint, documents array<{DOCUMENT}>, pairs array<bigint>, holders array<int>, chunks binary, linked binary, links binary"
@@ -86,12 +87,8 @@ class Cutter:
 
     def cut(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        ids, counts = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
-        for at in range(0, len(texts), BATCH):
-            found = self.ids(texts[at:at + BATCH])
-            counts[at:at + BATCH] = [len(x) for x in found]
-            ids.append(np.fromiter(chain.from_iterable(found), np.int64))
-        return np.concatenate(ids), counts
+        found = self.ids(texts)
+        return np.fromiter(chain.from_iterable(found), np.int64), np.array([len(x) for x in found], np.int64)
 
 
 def byte_values() -> dict[str, int]:
@@ -201,11 +198,23 @@ def align(texts: list[str], first: Cutter, second: Cutter) -> Aligned:
     return Aligned(good, dict(zip(FIGURES, figures)), [written[s:e] for s, e in zip(upto, upto[1:])], ids[0][a] << 32 | ids[1][b])
 
 
+def align_batches(texts: list[str], first: Cutter, second: Cutter) -> Aligned:
+    """As ``align``, a batch of texts at a time: the byte matrices take many times the room of the texts."""
+    parts = [align(texts[at:at + BATCH], first, second) for at in range(0, max(len(texts), 1), BATCH)]
+    joined = lambda get: np.concatenate([get(p) for p in parts])
+    return Aligned(joined(lambda p: p.good), {name: joined(lambda p: p.figures[name]) for name in FIGURES},
+                   list(chain.from_iterable(p.groups for p in parts)), joined(lambda p: p.pairs))
+
+
 def chunked(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The different chunks of all texts, the texts as chunk numbers, and how many each text has."""
-    cut = [BETWEEN_WORDS.split(t) if t else [] for t in texts]
-    chunks = pa.array(chain.from_iterable(cut), pa.large_string()).dictionary_encode()
-    return chunks.dictionary.to_pylist(), chunks.indices.to_numpy().astype(np.int64), np.array([len(c) for c in cut], np.int64)
+    counts, parts = [], [pa.array([], pa.large_string())]
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        cut = [BETWEEN_WORDS.split(t) if t else [] for t in texts[at:at + TEXTS_AT_ONCE]]
+        counts += map(len, cut)
+        parts.append(pa.array(chain.from_iterable(cut), pa.large_string()))
+    chunks = pa.concat_arrays(parts).dictionary_encode()
+    return chunks.dictionary.to_pylist(), chunks.indices.to_numpy().astype(np.int64), np.array(counts, np.int64)
 
 
 def distinct(numbers: np.ndarray) -> np.ndarray:
@@ -232,33 +241,35 @@ def aligned_documents(docs: DataFrame, first_vocabulary: str, second_model: byte
     Null and empty texts have no tokens, nor have texts that either tokenizer doesn't restore.
     Repeated rows count, and return, each for itself; other columns are ignored.
     """
+    def aligned_slice(part: pa.RecordBatch, number: int, first: Cutter, second: Cutter) -> pa.RecordBatch:
+        texts, chunk, counts = chunked(part.column("text").to_pylist())
+        found = align_batches(texts, first, second)
+        of_text = np.repeat(np.arange(len(counts)), counts)
+        good = np.bincount(of_text, ~found.good[chunk], len(counts)) == 0
+        chunk, of_text, counts = chunk[good[of_text]], of_text[good[of_text]], counts * good
+        stop = np.cumsum(counts)
+        groups = (b"".join(map(found.groups.__getitem__, chunk[s:e].tolist()))[:-1] for s, e in zip(stop - counts, stop))
+        columns = {"doc_id": part.column("doc_id")}
+        columns |= {name: pa.array(np.bincount(of_text, x[chunk], len(counts)).astype(np.int64)) for name, x in found.figures.items()}
+        columns |= {"groups_sha256": pa.array([hashlib.sha256(g).hexdigest() if g else "" for g in groups], pa.string()), "n_chunks": pa.array(counts)}
+
+        pairs, link = np.unique(found.pairs, return_inverse=True)
+        linked = found.figures["n_links"]
+        held = distinct(of_text * len(linked) + chunk)
+        text, held = held // max(len(linked), 1), held % max(len(linked), 1)
+        held = distinct(np.repeat(text, linked[held]) * len(pairs) + link[_take((np.cumsum(linked) - linked)[held], linked[held])])
+        holders = np.bincount(held % max(len(pairs), 1), minlength=len(pairs)).astype(np.int32)
+        whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+        row = {"slice": pa.array([number]), "documents": whole(pa.StructArray.from_arrays(list(columns.values()), list(columns))),
+               "pairs": whole(pa.array(pairs)), "holders": whole(pa.array(holders)),
+               "chunks": pa.array([packed(chunk)]), "linked": pa.array([packed(linked)]), "links": pa.array([packed(link)])}
+        return pa.RecordBatch.from_arrays(list(row.values()), list(row))
+
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_level(first_vocabulary), piece_level(second_model)
         number = TaskContext.get().partitionId() << 32
-        for part in slices(batches, max_bytes=SLICE_BYTES):
-            texts, chunk, counts = chunked(part.column("text").to_pylist())
-            found = align(texts, first, second)
-            of_text = np.repeat(np.arange(len(counts)), counts)
-            good = np.bincount(of_text, ~found.good[chunk], len(counts)) == 0
-            chunk, of_text, counts = chunk[good[of_text]], of_text[good[of_text]], counts * good
-            stop = np.cumsum(counts)
-            groups = [b"".join(map(found.groups.__getitem__, chunk[s:e].tolist()))[:-1] for s, e in zip(stop - counts, stop)]
-            columns = {"doc_id": part.column("doc_id")}
-            columns |= {name: pa.array(np.bincount(of_text, x[chunk], len(counts)).astype(np.int64)) for name, x in found.figures.items()}
-            columns |= {"groups_sha256": pa.array([hashlib.sha256(g).hexdigest() if g else "" for g in groups], pa.string()), "n_chunks": pa.array(counts)}
-
-            pairs, link = np.unique(found.pairs, return_inverse=True)
-            linked = found.figures["n_links"]
-            held = distinct(of_text * len(linked) + chunk)
-            text, held = held // max(len(linked), 1), held % max(len(linked), 1)
-            held = distinct(np.repeat(text, linked[held]) * len(pairs) + link[_take((np.cumsum(linked) - linked)[held], linked[held])])
-            holders = np.bincount(held % max(len(pairs), 1), minlength=len(pairs)).astype(np.int32)
-            whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-            row = {"slice": pa.array([number]), "documents": whole(pa.StructArray.from_arrays(list(columns.values()), list(columns))),
-                   "pairs": whole(pa.array(pairs)), "holders": whole(pa.array(holders)),
-                   "chunks": pa.array([packed(chunk)]), "linked": pa.array([packed(linked)]), "links": pa.array([packed(link)])}
-            yield pa.RecordBatch.from_arrays(list(row.values()), list(row))
-            number += 1
+        for i, part in enumerate(slices(batches, max_bytes=SLICE_BYTES)):
+            yield aligned_slice(part, number + i, first, second)
 
     def counted(own: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, linked, link = (unpacked(own[name]) for name in ("chunks", "linked", "links"))
