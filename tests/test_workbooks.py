@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import struct
 import zipfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
 
+from washboard.sources import workbooks
 from washboard.sources.csv_files import read_csv_grid
 from washboard.sources.sheets import is_date_format, number_cell, packed_number, shared_texts
 from washboard.sources.workbooks import read_workbooks
@@ -44,6 +47,19 @@ def test_master_sheet_is_read_and_damaged_files_have_no_rows(spark, tmp_path):
     assert rows[2] == [("2025-06-01", "date"), ("1.5", "number"), ("made", "text"), ("#N/A", "text"), empty]
 
 
+def test_workbooks_are_decoded_one_at_a_time(spark, tmp_path, monkeypatch):
+    grid = workbooks.GRID
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"row_idx": batch.num_rows}], grid)
+
+    for i in range(12):
+        write_book(tmp_path, i, SHEET)
+    monkeypatch.setattr(workbooks, "decode_sheets", sizes)
+    assert [r.row_idx for r in read_workbooks(spark, str(tmp_path))[1].collect()] == [1] * 12
+
+
 def test_a_folder_without_files_has_no_rows(spark, tmp_path):
     names, grid = read_workbooks(spark, str(tmp_path))
     assert names.count() == grid.count() == read_csv_grid(spark, str(tmp_path)).count() == 0

@@ -1,8 +1,8 @@
 """Read raw workbooks (.xlsx, .xlsb, .xls) into cell grids, one row per sheet row.
 
 A workbook is a single compressed stream, so one task reads each file; many files spread over
-the cluster.  Only the sheet that the load uses is decoded, and its rows leave the task in
-batches.
+the cluster.  A task holds one workbook at a time, however many it reads.  Only the sheet that
+the load uses is decoded, and its rows leave the task in batches.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from washboard.session import stored
 from washboard.sources.csv_files import upload_id
@@ -27,11 +26,10 @@ GRID = pa.schema([("file_id", pa.int64()), ("sheet", pa.string()), ("row_idx", p
 BROKEN = -1
 
 
-@F.udf(ArrayType(StringType()), useArrow=False)
 def sheet_names(content: bytes) -> list[str] | None:
     """A workbook's sheets in order; null if it can't be opened."""
     try:
-        return list(open_workbook(bytes(content)))
+        return list(open_workbook(content))
     except Exception:  # Damaged files fail in as many ways as there are bytes; each only fails itself.
         return None
 
@@ -52,9 +50,16 @@ def sheet_rows(file_id: int, content: bytes, sheet: str) -> Iterator[dict]:
         yield row(BROKEN, [])
 
 
+def list_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = [sheet_names(content.as_py()) for content in batch["content"]]
+        yield pa.RecordBatch.from_arrays([batch["path"], batch["file_id"], pa.array(names, pa.list_(pa.string()))],
+                                         ["path", "file_id", "sheet_names"])
+
+
 def decode_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file_id, content, sheet in zip(*batch.columns):
+        for file_id, content, sheet in zip(batch["file_id"], batch["content"], batch["sheet"]):
             rows = []
             for row in sheet_rows(file_id.as_py(), content.as_py(), sheet.as_py()):
                 rows.append(row)
@@ -71,10 +76,12 @@ def read_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     A workbook that can't be opened has null names and no rows; one whose sheet breaks off
     has no rows.  Files above 2 GB can't be read.
     """
-    books = spark.read.format("binaryFile").load(folder).select(upload_id(F.col("path")).alias("file_id"), "content")
-    names = stored(books.select("file_id", sheet_names("content").alias("sheet_names")), "sheet-names")
-    opened = books.withColumn("sheet", chosen_sheet(sheet_names("content"))).where("sheet is not null")
-    grid = stored(opened.select("file_id", "content", "sheet").mapInArrow(
+    books = spark.read.format("binaryFile").load(folder).select("path", upload_id(F.col("path")).alias("file_id"), "content")
+    # Grouped by path, workbooks reach Python one by one; otherwise a batch holds all those of a task.
+    names = stored(books.groupBy("path").applyInArrow(
+        list_sheets, "path string, file_id bigint, sheet_names array<string>"), "sheet-names")
+    chosen = names.select("path", chosen_sheet(F.col("sheet_names")).alias("sheet")).where("sheet is not null")
+    grid = stored(books.join(chosen, "path").groupBy("path").applyInArrow(
         decode_sheets, f"file_id bigint, sheet string, row_idx bigint, cells array<{CELL_TYPE}>"), "workbook-rows")
     broken = grid.where(F.col("row_idx") == BROKEN).select("file_id")
-    return names, grid.join(broken, "file_id", "left_anti")
+    return names.drop("path"), grid.join(broken, "file_id", "left_anti")
